@@ -138,18 +138,28 @@ def trip_rows(raw: DataFrame) -> DataFrame:
     return raw.select(*TRIP_COLUMNS)
 
 
-def distinct_trips(raw: DataFrame) -> DataFrame:
-    """Delivered rows equal on all 19 trip columns counted once (NULL equals NULL)."""
-    return deduplicate(raw, TRIP_COLUMNS)
+def distinct_trips(raw: DataFrame, aggs: dict | None = None) -> DataFrame:
+    """Delivered rows equal on all 19 trip columns counted once (NULL equals NULL).
+
+    ``aggs`` adds per-trip aggregates over the copies (output name to
+    aggregate column), computed in the same grouping pass.
+    """
+    if not aggs:
+        return deduplicate(raw, TRIP_COLUMNS)
+    return raw.groupBy(*TRIP_COLUMNS).agg(*[c.alias(n) for n, c in aggs.items()])
 
 
-def clean_trips(raw: DataFrame, num_partitions: int | None = None) -> DataFrame:
+def clean_trips(raw: DataFrame, num_partitions: int | None = None, aggs: dict | None = None) -> DataFrame:
     """Distinct trips with ``trip_id``: their position in 19-column sort order.
 
     The result is stored once in the staging folder and read back, so every
     later branch reads the same rows instead of recomputing the deduplication.
+    ``aggs`` carries per-trip aggregates over the copies (see ``distinct_trips``).
     """
-    return dense_key(distinct_trips(raw), "trip_id", TRIP_COLUMNS, num_partitions, first=False)
+    keyed = dense_key(distinct_trips(raw, aggs), "trip_id", TRIP_COLUMNS, num_partitions, first=False)
+    if aggs:
+        return keyed.select(*TRIP_COLUMNS, "trip_id", *aggs)
+    return keyed
 
 
 @dataclass
