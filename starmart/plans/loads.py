@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from starmart.schema import LOAD_STAGES, TRIP_COLUMNS
 from starmart.sources.tables import read_table
 
-_ONE = F.lit(1)
 
 
 def _stage_order():
@@ -22,8 +21,8 @@ def file_manifest_reconcile(landed: DataFrame, records: DataFrame, lines: DataFr
     """Each landing's declared row count against the rows delivered under its name."""
     delivered = (
         records.groupBy("source_file")
-        .agg(F.count(_ONE).alias("_n"))
-        .unionByName(lines.where(F.col("line_no") > 1).groupBy("source_file").agg(F.count(_ONE).alias("_n")))
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .unionByName(lines.where(F.col("line_no") > 1).groupBy("source_file").agg(F.count(F.lit(1)).alias("_n")))
         .groupBy("source_file")
         .agg(F.sum("_n").alias("_actual"))
     )
@@ -49,7 +48,7 @@ def load_run_summary(log: DataFrame) -> DataFrame:
         F.max(order[F.col("stage")]).alias("_last"),
         F.max(F.col("status") == "failed").alias("_failed"),
         F.max((F.col("status") == "succeeded") & (F.col("stage") == "publish")).alias("_published"),
-        F.count(_ONE).alias("events"),
+        F.count(F.lit(1)).alias("events"),
     )
     stages = F.array(*[F.lit(s) for s in LOAD_STAGES])
     outcome = (
@@ -95,7 +94,7 @@ def duplicate_delivery_report(landed: DataFrame, records: DataFrame) -> DataFram
     repeated = (
         landed.groupBy("source_file")
         .agg(
-            F.count(_ONE).alias("landings"),
+            F.count(F.lit(1)).alias("landings"),
             F.count_distinct("content_sha1").alias("digests"),
             F.min("landed_at").alias("first_landed_at"),
             F.max("landed_at").alias("last_landed_at"),
@@ -104,12 +103,12 @@ def duplicate_delivery_report(landed: DataFrame, records: DataFrame) -> DataFram
     )
     # Distinct (trip, file) pairs; a trip's group is bounded by the number of files.
     pairs = records.select(*TRIP_COLUMNS, "source_file").distinct()
-    files_per_trip = F.count(_ONE).over(Window.partitionBy(*TRIP_COLUMNS))
+    files_per_trip = F.count(F.lit(1)).over(Window.partitionBy(*TRIP_COLUMNS))
     shared = (
         pairs.withColumn("_files", files_per_trip)
         .where(F.col("_files") > 1)
         .groupBy("source_file")
-        .agg(F.count(_ONE).alias("_shared"))
+        .agg(F.count(F.lit(1)).alias("_shared"))
     )
     out = repeated.join(shared, "source_file", "left")
     return out.select(

@@ -14,9 +14,6 @@ from starmart.plans.taxi import clean_trips, distinct_trips
 from starmart.schema import DROPOFF, PICKUP, TRIP_COLUMNS
 from starmart.sources.tables import read_table
 
-_PICK = F.col(PICKUP)
-_DROP = F.col(DROPOFF)
-_ONE = F.lit(1)
 
 
 def _raw(spark: SparkSession, root: str) -> DataFrame:
@@ -33,7 +30,7 @@ def column_profile(raw: DataFrame, cols=TRIP_COLUMNS) -> DataFrame:
     parts = [
         raw.select(
             F.lit(c).alias("column_name"),
-            F.count(_ONE).alias("rows"),
+            F.count(F.lit(1)).alias("rows"),
             F.count_if(F.col(c).isNull()).alias("null_count"),
             F.count_distinct(F.col(c)).alias("distinct_values"),
         )
@@ -47,7 +44,7 @@ def duplicate_trip_report(raw: DataFrame) -> DataFrame:
     trips = clean_trips(
         raw,
         aggs={
-            "copies": F.count(_ONE),
+            "copies": F.count(F.lit(1)),
             "files": F.count_distinct("source_file"),
             "first_received_at": F.min("received_at"),
             "last_received_at": F.max("received_at"),
@@ -60,19 +57,19 @@ def duplicate_trip_report(raw: DataFrame) -> DataFrame:
 
 def late_arrival_report(raw: DataFrame, allowed_days: int = 8) -> DataFrame:
     """Rows per file received more than ``allowed_days`` after pickup, and the worst delay."""
-    delay_us = F.timestamp_diff("MICROSECOND", _PICK, F.col("received_at"))
+    delay_us = F.timestamp_diff("MICROSECOND", F.col(PICKUP), F.col("received_at"))
     return raw.groupBy("source_file").agg(
-        F.count(_ONE).alias("rows"),
-        F.count_if(_PICK.isNotNull() & (delay_us > allowed_days * 86_400 * 1_000_000)).alias("late_rows"),
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col(PICKUP).isNotNull() & (delay_us > allowed_days * 86_400 * 1_000_000)).alias("late_rows"),
         F.max(delay_us.cast("double") / 3.6e9).alias("max_delay_hours"),
     )
 
 
 def trip_speed_outliers(trips: DataFrame, max_mph: float = 80.0) -> DataFrame:
     """Trips whose average speed exceeds ``max_mph``."""
-    us = F.timestamp_diff("MICROSECOND", _PICK, _DROP)
+    us = F.timestamp_diff("MICROSECOND", F.col(PICKUP), F.col(DROPOFF))
     mph = F.col("trip_distance") / (us.cast("double") / 3.6e9)
-    kept = trips.where(_PICK.isNotNull() & _DROP.isNotNull() & (_DROP > _PICK) & (F.col("trip_distance") > 0))
+    kept = trips.where(F.col(PICKUP).isNotNull() & F.col(DROPOFF).isNotNull() & (F.col(DROPOFF) > F.col(PICKUP)) & (F.col("trip_distance") > 0))
     return (
         kept.select(
             "trip_id",
@@ -96,14 +93,14 @@ def fare_component_check(trips: DataFrame) -> DataFrame:
 
 def daily_report_restatement(raw: DataFrame, report_lag_days: int = 8) -> DataFrame:
     """Pickup dates whose figures changed after the first report at D + lag days."""
-    trips = distinct_trips(raw, aggs={"_known_at": F.min("received_at")}).where(_PICK.isNotNull())
-    d = pickup_date(_PICK)
+    trips = distinct_trips(raw, aggs={"_known_at": F.min("received_at")}).where(F.col(PICKUP).isNotNull())
+    d = pickup_date(F.col(PICKUP))
     report_at = F.date_add(d, report_lag_days).cast("timestamp_ntz")
     first = F.col("_known_at") <= report_at
     zero = F.lit(0).cast(MONEY)
     daily = trips.groupBy(d.alias("pickup_date")).agg(
         F.count_if(first).alias("first_trips"),
-        F.count(_ONE).alias("final_trips"),
+        F.count(F.lit(1)).alias("final_trips"),
         F.coalesce(F.sum(F.when(first, F.col("total_amount").cast(MONEY))).cast(MONEY), zero).alias("first_revenue"),
         F.coalesce(money_sum("total_amount"), zero).alias("final_revenue"),
     )
@@ -122,7 +119,7 @@ def dimension_growth_by_week(raw: DataFrame) -> DataFrame:
 
     def new_points(lat: str, lon: str, name: str) -> DataFrame:
         first = raw.groupBy(lat, lon).agg(F.min("received_at").alias("_first"))
-        return first.groupBy(week_start("_first").alias("week_start")).agg(F.count(_ONE).alias(name))
+        return first.groupBy(week_start("_first").alias("week_start")).agg(F.count(F.lit(1)).alias(name))
 
     pick = new_points("pickup_latitude", "pickup_longitude", "new_pickup_points")
     drop = new_points("dropoff_latitude", "dropoff_longitude", "new_dropoff_points")

@@ -20,9 +20,10 @@ from starmart.plans.taxi import analytics_from, build_star, clean_trips, distinc
 from starmart.schema import DROPOFF, PICKUP
 from starmart.sources.tables import read_table
 
-_PICK = F.col(PICKUP)
-_DROP = F.col(DROPOFF)
-_TRIPS = F.count(F.lit(1)).alias("trips")
+def _trips():
+    return F.count(F.lit(1)).alias("trips")
+
+
 WEEKDAY_NAMES = ["sun", "mon", "tue", "wed", "thu", "fri", "sat"]
 
 
@@ -37,20 +38,20 @@ def _usec(start, end):
 def hourly_trip_profile(trips: DataFrame) -> DataFrame:
     """Trips, mean total and mean minutes per pickup weekday and hour."""
     return (
-        trips.where(_PICK.isNotNull())
-        .groupBy(F.dayofweek(_PICK).alias("pick_weekday"), F.hour(_PICK).alias("pick_hour"))
+        trips.where(F.col(PICKUP).isNotNull())
+        .groupBy(F.dayofweek(F.col(PICKUP)).alias("pick_weekday"), F.hour(F.col(PICKUP)).alias("pick_hour"))
         .agg(
-            _TRIPS,
+            _trips(),
             F.avg("total_amount").alias("avg_total"),
-            F.avg(minutes_between(_PICK, _DROP)).alias("avg_minutes"),
+            F.avg(minutes_between(F.col(PICKUP), F.col(DROPOFF))).alias("avg_minutes"),
         )
     )
 
 
 def daily_vendor_kpis(trips: DataFrame) -> DataFrame:
     """Trips, revenue and mean distance per pickup date and vendor."""
-    return trips.groupBy(pickup_date(_PICK).alias("pickup_date"), "VendorID").agg(
-        _TRIPS, money_sum("total_amount").alias("revenue"), F.avg("trip_distance").alias("avg_distance")
+    return trips.groupBy(pickup_date(F.col(PICKUP)).alias("pickup_date"), "VendorID").agg(
+        _trips(), money_sum("total_amount").alias("revenue"), F.avg("trip_distance").alias("avg_distance")
     )
 
 
@@ -58,7 +59,7 @@ def payment_mix(trips: DataFrame) -> DataFrame:
     """Trips, money and trip share per payment label."""
     return (
         trips.groupBy(payment_label().alias("payment_type_name"))
-        .agg(_TRIPS, money_sum("total_amount").alias("total"), money_sum("tip_amount").alias("tips"))
+        .agg(_trips(), money_sum("total_amount").alias("total"), money_sum("tip_amount").alias("tips"))
         .withColumn("trip_share", share_of_total("trips"))
     )
 
@@ -68,11 +69,11 @@ def tip_rate_by_hour(trips: DataFrame) -> DataFrame:
     kept = trips.where(
         (F.col("payment_type") == 1)
         & (F.col("fare_amount") > 0)
-        & _PICK.isNotNull()
+        & F.col(PICKUP).isNotNull()
         & F.col("tip_amount").isNotNull()
     )
-    return kept.groupBy(F.hour(_PICK).alias("pick_hour")).agg(
-        _TRIPS, (money_sum("tip_amount") / money_sum("fare_amount")).cast("double").alias("tip_rate")
+    return kept.groupBy(F.hour(F.col(PICKUP)).alias("pick_hour")).agg(
+        _trips(), (money_sum("tip_amount") / money_sum("fare_amount")).cast("double").alias("tip_rate")
     )
 
 
@@ -80,7 +81,7 @@ def rate_code_fare_per_mile(trips: DataFrame) -> DataFrame:
     """Sum of fares over sum of miles per rate label, positive distance and fare only."""
     kept = trips.where((F.col("trip_distance") > 0) & (F.col("fare_amount") > 0))
     return kept.groupBy(rate_label().alias("rate_code_name")).agg(
-        _TRIPS, (F.sum("fare_amount") / F.sum("trip_distance")).alias("fare_per_mile")
+        _trips(), (F.sum("fare_amount") / F.sum("trip_distance")).alias("fare_per_mile")
     )
 
 
@@ -97,7 +98,7 @@ def _ranked_top(counts: DataFrame, keys: list[str], n: int) -> DataFrame:
 def top_pickup_locations(trips: DataFrame, n: int = 20) -> DataFrame:
     """The ``n`` pickup points with most trips, (0, 0) and NULL excluded."""
     keys = ["pickup_latitude", "pickup_longitude"]
-    counts = trips.where(_real_point(*keys)).groupBy(*keys).agg(_TRIPS)
+    counts = trips.where(_real_point(*keys)).groupBy(*keys).agg(_trips())
     return _ranked_top(counts, keys, n)
 
 
@@ -105,38 +106,38 @@ def top_routes(trips: DataFrame, n: int = 20) -> DataFrame:
     """The ``n`` most frequent exact pickup-to-drop-off routes."""
     keys = ["pickup_latitude", "pickup_longitude", "dropoff_latitude", "dropoff_longitude"]
     kept = trips.where(_real_point(*keys[:2]) & _real_point(*keys[2:]))
-    return _ranked_top(kept.groupBy(*keys).agg(_TRIPS), keys, n)
+    return _ranked_top(kept.groupBy(*keys).agg(_trips()), keys, n)
 
 
 def airport_rate_share_daily(trips: DataFrame) -> DataFrame:
     """Daily trips and the share with rate code 2 (JFK) or 3 (Newark)."""
     rate = F.col("RatecodeID")
     return (
-        trips.where(_PICK.isNotNull())
-        .groupBy(pickup_date(_PICK).alias("pickup_date"))
-        .agg(_TRIPS, F.count_if(rate == 2).alias("jfk_trips"), F.count_if(rate == 3).alias("newark_trips"))
+        trips.where(F.col(PICKUP).isNotNull())
+        .groupBy(pickup_date(F.col(PICKUP)).alias("pickup_date"))
+        .agg(_trips(), F.count_if(rate == 2).alias("jfk_trips"), F.count_if(rate == 3).alias("newark_trips"))
         .withColumn("airport_share", (F.col("jfk_trips") + F.col("newark_trips")) / F.col("trips"))
     )
 
 
 def trip_duration_histogram(trips: DataFrame) -> DataFrame:
     """Trips per five-minute duration bucket; -1 negative, 24 for two hours or more."""
-    us = _usec(_PICK, _DROP)
+    us = _usec(F.col(PICKUP), F.col(DROPOFF))
     bucket = (
         F.when(us < 0, F.lit(-1))
         .when(us >= 120 * 60 * 1_000_000, F.lit(24))
         .otherwise(F.floor(us / (5 * 60 * 1_000_000)).cast("int"))
     )
     return (
-        trips.where(_PICK.isNotNull() & _DROP.isNotNull())
+        trips.where(F.col(PICKUP).isNotNull() & F.col(DROPOFF).isNotNull())
         .groupBy(bucket.cast("int").alias("bucket"))
-        .agg(_TRIPS)
+        .agg(_trips())
     )
 
 
 def passenger_count_distribution(trips: DataFrame) -> DataFrame:
     """Trips and share per passenger count, NULL its own row."""
-    return trips.groupBy("passenger_count").agg(_TRIPS).withColumn("share", share_of_total("trips"))
+    return trips.groupBy("passenger_count").agg(_trips()).withColumn("share", share_of_total("trips"))
 
 
 def distance_band(c: str = "trip_distance"):
@@ -155,14 +156,14 @@ def distance_band(c: str = "trip_distance"):
 
 def distance_band_summary(trips: DataFrame) -> DataFrame:
     """Trips and mean fare per distance band."""
-    return trips.groupBy(distance_band().alias("band")).agg(_TRIPS, F.avg("fare_amount").alias("avg_fare"))
+    return trips.groupBy(distance_band().alias("band")).agg(_trips(), F.avg("fare_amount").alias("avg_fare"))
 
 
 def monthly_revenue_rollup(trips: DataFrame) -> DataFrame:
     """Trips and revenue by year, month and vendor with month, year and grand subtotals."""
-    dated = trips.withColumns({"pick_year": F.year(_PICK), "pick_month": F.month(_PICK)})
+    dated = trips.withColumns({"pick_year": F.year(F.col(PICKUP)), "pick_month": F.month(F.col(PICKUP))})
     out = dated.rollup("pick_year", "pick_month", "VendorID").agg(
-        _TRIPS,
+        _trips(),
         money_sum("total_amount").alias("revenue"),
         (3 - F.grouping("pick_year") - F.grouping("pick_month") - F.grouping("VendorID")).alias("level"),
     )
@@ -173,7 +174,7 @@ def revenue_cube_payment_rate(trips: DataFrame) -> DataFrame:
     """Trips and revenue for every combination of payment and rate label, margins and total."""
     labelled = trips.withColumns({"payment_type_name": payment_label(), "rate_code_name": rate_label()})
     out = labelled.cube("payment_type_name", "rate_code_name").agg(
-        _TRIPS,
+        _trips(),
         money_sum("total_amount").alias("revenue"),
         (F.grouping("payment_type_name") == 0).alias("by_payment"),
         (F.grouping("rate_code_name") == 0).alias("by_rate"),
@@ -184,8 +185,8 @@ def revenue_cube_payment_rate(trips: DataFrame) -> DataFrame:
 def running_daily_revenue(trips: DataFrame) -> DataFrame:
     """Daily revenue per vendor and its running total from the vendor's first day."""
     daily = (
-        trips.where(_PICK.isNotNull() & F.col("VendorID").isNotNull())
-        .groupBy("VendorID", pickup_date(_PICK).alias("pickup_date"))
+        trips.where(F.col(PICKUP).isNotNull() & F.col("VendorID").isNotNull())
+        .groupBy("VendorID", pickup_date(F.col(PICKUP)).alias("pickup_date"))
         .agg(F.coalesce(money_sum("total_amount"), F.lit(0).cast(MONEY)).alias("revenue"))
     )
     w = Window.partitionBy("VendorID").orderBy("pickup_date").rowsBetween(Window.unboundedPreceding, 0)
@@ -194,8 +195,8 @@ def running_daily_revenue(trips: DataFrame) -> DataFrame:
 
 def top_fares_per_day(trips: DataFrame, k: int = 3) -> DataFrame:
     """The ``k`` highest-total trips of each pickup date, ties by trip_id."""
-    kept = trips.where(_PICK.isNotNull() & F.col("total_amount").isNotNull()).select(
-        pickup_date(_PICK).alias("pickup_date"), "trip_id", "total_amount"
+    kept = trips.where(F.col(PICKUP).isNotNull() & F.col("total_amount").isNotNull()).select(
+        pickup_date(F.col(PICKUP)).alias("pickup_date"), "trip_id", "total_amount"
     )
     top = top_k_per_group(kept, ["pickup_date"], [F.col("total_amount").desc(), F.col("trip_id").asc()], k)
     return top.select("pickup_date", F.col("rank").cast("int"), "trip_id", "total_amount")
@@ -204,9 +205,9 @@ def top_fares_per_day(trips: DataFrame, k: int = 3) -> DataFrame:
 def week_over_week_change(trips: DataFrame) -> DataFrame:
     """Weekly trips and revenue against the calendar week seven days earlier."""
     weekly = (
-        trips.where(_PICK.isNotNull())
-        .groupBy(week_start(_PICK).alias("week_start"))
-        .agg(_TRIPS, money_sum("total_amount").alias("revenue"))
+        trips.where(F.col(PICKUP).isNotNull())
+        .groupBy(week_start(F.col(PICKUP)).alias("week_start"))
+        .agg(_trips(), money_sum("total_amount").alias("revenue"))
     )
     prev = weekly.select(F.date_add("week_start", 7).alias("_next"), F.col("trips").alias("prev_trips"))
     out = weekly.join(prev, weekly["week_start"] == prev["_next"], "left")
@@ -223,9 +224,9 @@ def weekday_hour_pivot(trips: DataFrame) -> DataFrame:
     """Trip counts with one row per pickup hour 0-23 and one column per weekday."""
     spark = trips.sparkSession
     counts = (
-        trips.where(_PICK.isNotNull())
-        .withColumn("dow", F.dayofweek(_PICK))
-        .groupBy(F.hour(_PICK).alias("pick_hour"))
+        trips.where(F.col(PICKUP).isNotNull())
+        .withColumn("dow", F.dayofweek(F.col(PICKUP)))
+        .groupBy(F.hour(F.col(PICKUP)).alias("pick_hour"))
         .pivot("dow", list(range(1, 8)))
         .count()
     )
@@ -239,7 +240,7 @@ def weekday_hour_pivot(trips: DataFrame) -> DataFrame:
 
 def vendor_share_by_week(trips: DataFrame) -> DataFrame:
     """Each vendor's trips and share of the week's trips."""
-    weekly = trips.where(_PICK.isNotNull()).groupBy(week_start(_PICK).alias("week_start"), "VendorID").agg(_TRIPS)
+    weekly = trips.where(F.col(PICKUP).isNotNull()).groupBy(week_start(F.col(PICKUP)).alias("week_start"), "VendorID").agg(_trips())
     return weekly.withColumn("share", share_of_total("trips", ["week_start"]))
 
 
@@ -265,9 +266,9 @@ def nearest_rank_percentiles(
 
 def trip_duration_percentiles(trips: DataFrame) -> DataFrame:
     """Exact median and 90th percentile of whole-second trip duration per rate label."""
-    kept = trips.where(_PICK.isNotNull() & _DROP.isNotNull() & (_DROP >= _PICK)).select(
+    kept = trips.where(F.col(PICKUP).isNotNull() & F.col(DROPOFF).isNotNull() & (F.col(DROPOFF) >= F.col(PICKUP))).select(
         rate_label().alias("rate_code_name"),
-        F.floor(_usec(_PICK, _DROP) / 1_000_000).cast("long").alias("seconds"),
+        F.floor(_usec(F.col(PICKUP), F.col(DROPOFF)) / 1_000_000).cast("long").alias("seconds"),
     )
     out = nearest_rank_percentiles(kept, "rate_code_name", "seconds", {"p50_seconds": 0.5, "p90_seconds": 0.9})
     return out.select("rate_code_name", F.col("trips").cast("long"), "p50_seconds", "p90_seconds")
@@ -276,12 +277,12 @@ def trip_duration_percentiles(trips: DataFrame) -> DataFrame:
 def hot_pickup_point_profile(trips: DataFrame) -> DataFrame:
     """The busiest pickup point's share of trips and its rate-code mix."""
     keys = ["pickup_latitude", "pickup_longitude"]
-    counts = trips.where(_real_point(*keys)).groupBy(*keys).agg(_TRIPS)
+    counts = trips.where(_real_point(*keys)).groupBy(*keys).agg(_trips())
     hot = counts.orderBy(F.col("trips").desc(), *[F.col(k).asc() for k in keys]).limit(1)
     all_trips = trips.select(F.count(F.lit(1))).scalar()
     # One row, so the join below is a broadcast of a single point.
     at_point = trips.join(F.broadcast(hot.select(*keys)), keys, "inner")
-    mix = at_point.groupBy(*keys, "RatecodeID").agg(_TRIPS)
+    mix = at_point.groupBy(*keys, "RatecodeID").agg(_trips())
     point_trips = F.sum("trips").over(Window.partitionBy())
     return mix.select(*keys, "RatecodeID", "trips", (point_trips / all_trips).alias("point_share"))
 
@@ -291,8 +292,8 @@ def store_and_forward_share(trips: DataFrame) -> DataFrame:
     flag = F.upper(F.regexp_replace(F.col("store_and_fwd_flag"), r"^\s+|\s+$", ""))
     held = F.coalesce(flag == "Y", F.lit(False))
     return (
-        trips.groupBy("VendorID", pickup_date(_PICK).alias("pickup_date"))
-        .agg(_TRIPS, F.count_if(held).alias("held_trips"))
+        trips.groupBy("VendorID", pickup_date(F.col(PICKUP)).alias("pickup_date"))
+        .agg(_trips(), F.count_if(held).alias("held_trips"))
         .withColumn("held_share", F.col("held_trips") / F.col("trips"))
     )
 
@@ -303,7 +304,7 @@ def location_grid_summary(trips: DataFrame) -> DataFrame:
     return (
         trips.where(lat.isNotNull() & lon.isNotNull())
         .groupBy(F.floor(lat * 100).cast("int").alias("cell_lat"), F.floor(lon * 100).cast("int").alias("cell_lon"))
-        .agg(_TRIPS, F.avg("fare_amount").alias("avg_fare"))
+        .agg(_trips(), F.avg("fare_amount").alias("avg_fare"))
     )
 
 
@@ -320,11 +321,11 @@ def trip_validity_flags(trips: DataFrame) -> DataFrame:
 
 def vendor_quality_scorecard(trips: DataFrame) -> DataFrame:
     """Weekly share of trips failing validity rules, per vendor."""
-    flagged = flag_trips(trips.where(_PICK.isNotNull()))
+    flagged = flag_trips(trips.where(F.col(PICKUP).isNotNull()))
     return (
-        flagged.groupBy(week_start(_PICK).alias("week_start"), "VendorID")
+        flagged.groupBy(week_start(F.col(PICKUP)).alias("week_start"), "VendorID")
         .agg(
-            _TRIPS,
+            _trips(),
             F.count_if(~F.col("valid")).alias("invalid_trips"),
             F.count_if("time_order").alias("time_order_trips"),
             F.count_if("zero_point").alias("zero_point_trips"),
@@ -357,7 +358,8 @@ def star_reconciliation(trips: DataFrame, analytics: DataFrame) -> DataFrame:
         }
 
     cols = {**side(trips, "in"), **side(analytics, "out")}
-    out = spark.range(1).select(*[v.alias(k) for k, v in cols.items()])
+    order = ["trips_in", "trips_out", "total_in", "total_out", "fare_in", "fare_out"]
+    out = spark.range(1).select(*[cols[k].alias(k) for k in order])
     same = reduce(
         lambda a, b: a & b,
         [F.col(f"{m}_in").eqNullSafe(F.col(f"{m}_out")) for m in ("trips", "total", "fare")],
@@ -379,18 +381,19 @@ def fare_per_mile_regression(trips: DataFrame) -> DataFrame:
         F.max(y).alias("_ymax"),
         F.covar_pop(x, y).alias("_cov"),
         F.var_pop(x).alias("_vx"),
+        F.var_pop(y).alias("_vy"),
         F.avg(x).alias("_mx"),
         F.avg(y).alias("_my"),
-        F.corr(x, y).alias("_r"),
     )
-    slope = F.col("_cov") / F.col("_vx")
+    slope = F.try_divide(F.col("_cov"), F.col("_vx"))
+    r2 = F.try_divide(F.col("_cov") * F.col("_cov"), F.col("_vx") * F.col("_vy"))
     return fit.where(F.col("_xmin") < F.col("_xmax")).select(
         "RatecodeID",
         "trips",
         (F.col("_my") - slope * F.col("_mx")).alias("intercept"),
         slope.alias("slope"),
         F.when(F.col("_ymin") == F.col("_ymax"), F.lit(None).cast("double"))
-        .otherwise(F.col("_r") * F.col("_r"))
+        .otherwise(r2)
         .alias("r2"),
     )
 
