@@ -105,30 +105,32 @@ def relationship_audit(
     """One row per fact-to-dimension edge: NULL keys, orphan keys, repeated keys.
 
     ``null_keys`` counts fact rows with a NULL key; ``orphan_keys`` fact rows
-    whose non-NULL key has no dimension row (a left anti join);
-    ``duplicate_keys`` key values held by more than one dimension row.
+    whose non-NULL key has no dimension row; ``duplicate_keys`` key values held
+    by more than one dimension row. Per edge, fact rows are first counted per
+    key value (a partial aggregate, so a hot key is one row before the
+    shuffle), then full-outer-joined to the dimension's key counts. The seven
+    edges form one plan and run as one job.
     """
-    spark = fact.sparkSession
     rows = []
     for dim, table in dims:
         key = dim.key
-        nulls = fact.select(F.count_if(F.col(key).isNull()))
-        orphans = (
-            fact.select(key)
-            .where(F.col(key).isNotNull())
-            .join(table.select(key), key, "left_anti")
-            .select(F.count(F.lit(1)))
-        )
-        repeated = (
-            table.groupBy(key).count().where(F.col("count") > 1).select(F.count(F.lit(1)))
-        )
+        used = fact.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+        held = table.groupBy(key).agg(F.count(F.lit(1)).alias("_members"))
+        both = used.join(held, key, "full")
+        has_key = F.col(key).isNotNull() & F.col("_rows").isNotNull()
         rows.append(
-            spark.range(1).select(
+            both.agg(
+                F.coalesce(F.sum(F.when(F.col(key).isNull(), F.col("_rows"))), F.lit(0)).alias("null_keys"),
+                F.coalesce(F.sum(F.when(has_key & F.col("_members").isNull(), F.col("_rows"))), F.lit(0)).alias(
+                    "orphan_keys"
+                ),
+                F.count_if(F.col("_members") > 1).alias("duplicate_keys"),
+            ).select(
                 F.lit(mode).alias("mode"),
                 F.lit(dim.table).alias("dimension"),
-                nulls.scalar().cast("long").alias("null_keys"),
-                orphans.scalar().cast("long").alias("orphan_keys"),
-                repeated.scalar().cast("long").alias("duplicate_keys"),
+                F.col("null_keys").cast("long").alias("null_keys"),
+                F.col("orphan_keys").cast("long").alias("orphan_keys"),
+                F.col("duplicate_keys").cast("long").alias("duplicate_keys"),
             )
         )
     return reduce(DataFrame.unionByName, rows)

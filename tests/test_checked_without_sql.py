@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from starmart.plans import pipeline, sketches, taxi
 from starmart.schema import TRIP_COLUMNS
+from starmart.session import staging_path
+from starmart.sources.csv import land_files, read_landed
 from tests.compare import compare, data_root, duck
 
 INT_COLUMNS = {"VendorID", "passenger_count", "RatecodeID", "payment_type"}
@@ -100,12 +102,34 @@ def test_csv_parse_and_quarantine_match_a_python_parser(spark, sf):
     assert got_q == quarantined
 
 
-def test_landed_files_round_trip_byte_for_byte(spark):
+@pytest.mark.parametrize("split_bytes", [None, "2048"])
+def test_landed_files_round_trip_byte_for_byte(spark, split_bytes):
+    # Small splits make every landed file span many read tasks.
     root = data_root("odd")
-    landed = pipeline.raw_trip_landing_job(spark, root)
-    original = spark.read.parquet(f"{root}/trip_csv_lines.parquet")
-    assert landed.exceptAll(original.select(*landed.columns)).count() == 0
-    assert original.select(*landed.columns).exceptAll(landed).count() == 0
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    if split_bytes:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+    try:
+        landed = pipeline.raw_trip_landing_job(spark, root)
+        original = spark.read.parquet(f"{root}/trip_csv_lines.parquet")
+        assert landed.exceptAll(original.select(*landed.columns)).count() == 0
+        assert original.select(*landed.columns).exceptAll(landed).count() == 0
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_landed_line_numbers_with_shuffled_split_table(spark):
+    root = data_root("sf0.001")
+    raw_root = staging_path(spark, "raw-zone")
+    lines = spark.read.parquet(f"{root}/trip_csv_lines.parquet")
+    land_files(lines, raw_root)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        landed = read_landed(spark, raw_root, broadcast_rows=0)
+        assert landed.exceptAll(lines.select(*landed.columns)).count() == 0
+        assert lines.select(*landed.columns).exceptAll(landed).count() == 0
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
 
 def test_csv_job_equals_star_over_parsed_rows(spark):
