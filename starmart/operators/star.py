@@ -106,31 +106,36 @@ def relationship_audit(
 
     ``null_keys`` counts fact rows with a NULL key; ``orphan_keys`` fact rows
     whose non-NULL key has no dimension row; ``duplicate_keys`` key values held
-    by more than one dimension row. Per edge, fact rows are first counted per
-    key value (a partial aggregate, so a hot key is one row before the
-    shuffle), then full-outer-joined to the dimension's key counts. The seven
-    edges form one plan and run as one job.
+    by more than one dimension row.
+
+    The fact is read once: each row becomes one (dimension, key) pair per
+    edge, and the pairs are counted with a partial aggregate, so a hot key is
+    one row per task before the single shuffle. The dimensions' keys are
+    counted the same way, and the two counts meet in one full outer join on
+    (dimension, key). Every edge gets a row, even over an empty fact.
     """
-    rows = []
-    for dim, table in dims:
-        key = dim.key
-        used = fact.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
-        held = table.groupBy(key).agg(F.count(F.lit(1)).alias("_members"))
-        both = used.join(held, key, "full")
-        has_key = F.col(key).isNotNull() & F.col("_rows").isNotNull()
-        rows.append(
-            both.agg(
-                F.coalesce(F.sum(F.when(F.col(key).isNull(), F.col("_rows"))), F.lit(0)).alias("null_keys"),
-                F.coalesce(F.sum(F.when(has_key & F.col("_members").isNull(), F.col("_rows"))), F.lit(0)).alias(
-                    "orphan_keys"
-                ),
-                F.count_if(F.col("_members") > 1).alias("duplicate_keys"),
-            ).select(
-                F.lit(mode).alias("mode"),
-                F.lit(dim.table).alias("dimension"),
-                F.col("null_keys").cast("long").alias("null_keys"),
-                F.col("orphan_keys").cast("long").alias("orphan_keys"),
-                F.col("duplicate_keys").cast("long").alias("duplicate_keys"),
-            )
+    spark = fact.sparkSession
+    pairs = F.array(
+        *[F.struct(F.lit(dim.table).alias("dimension"), F.col(dim.key).cast("long").alias("_key")) for dim, _ in dims]
+    )
+    used = fact.select(F.inline(pairs)).groupBy("dimension", "_key").agg(F.count(F.lit(1)).alias("_rows"))
+    held = reduce(
+        DataFrame.unionByName,
+        [table.select(F.lit(dim.table).alias("dimension"), F.col(dim.key).cast("long").alias("_key")) for dim, table in dims],
+    ).groupBy("dimension", "_key").agg(F.count(F.lit(1)).alias("_members"))
+    both = used.join(held, ["dimension", "_key"], "full")
+    orphan = F.col("_key").isNotNull() & F.col("_members").isNull()
+    counts = both.groupBy("dimension").agg(
+        F.sum(F.when(F.col("_key").isNull(), F.col("_rows"))).alias("null_keys"),
+        F.sum(F.when(orphan, F.col("_rows"))).alias("orphan_keys"),
+        F.count_if(F.col("_members") > 1).alias("duplicate_keys"),
+    )
+    edges = spark.createDataFrame([(dim.table,) for dim, _ in dims], "dimension string")
+    return (
+        edges.join(counts, "dimension", "left")
+        .select(
+            F.lit(mode).alias("mode"),
+            "dimension",
+            *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("null_keys", "orphan_keys", "duplicate_keys")],
         )
-    return reduce(DataFrame.unionByName, rows)
+    )
