@@ -267,3 +267,40 @@ def test_stratified_sample_takes_quota_of_every_stratum(spark, sf):
     assert taken == {k: math.ceil(0.01 * m) for k, m in sizes.items()}
     other = sketches.qa_stratified_sample(trips, seed=8)
     assert other.count() == sample.count()
+
+
+def _audit_by_hand(fact_rows, dims):
+    """Brute-force audit: per edge, NULL keys, orphan keys and repeated dimension keys."""
+    out = {}
+    for i, (dim, keys) in enumerate(dims):
+        held = {k: keys.count(k) for k in keys}
+        used = [row[i] for row in fact_rows]
+        out[dim.table] = (
+            sum(1 for k in used if k is None),
+            sum(1 for k in used if k is not None and k not in held),
+            sum(1 for n in held.values() if n > 1),
+        )
+    return out
+
+
+@pytest.mark.parametrize("empty_fact", [False, True])
+def test_relationship_audit_counts_bad_keys_like_a_brute_force(spark, empty_fact):
+    from starmart.operators.star import Dimension, relationship_audit
+
+    dims = [
+        (Dimension("a_dim", "a_id", ("a",), ("a_id", "a")), [0, 1, 2, 2]),
+        (Dimension("b_dim", "b_id", ("b",), ("b_id", "b")), [0, 1]),
+        (Dimension("c_dim", "c_id", ("c",), ("c_id", "c")), []),
+    ]
+    # Made-up keys: NULLs, keys no dimension holds, a repeated dimension key and a hot key.
+    fact_rows = [] if empty_fact else [(0, None, 5), (2, 7, None), (None, 7, 0), (9, 1, None), *[(1, 0, 3)] * 50]
+    fact = spark.createDataFrame(fact_rows, "a_id long, b_id long, c_id long")
+    tables = [
+        (dim, spark.createDataFrame([(k, k) for k in keys], f"{dim.key} long, {dim.natural_key[0]} long"))
+        for dim, keys in dims
+    ]
+    got = {
+        r["dimension"]: (r["null_keys"], r["orphan_keys"], r["duplicate_keys"])
+        for r in relationship_audit(fact, tables, "natural").collect()
+    }
+    assert got == _audit_by_hand(fact_rows, dims)
