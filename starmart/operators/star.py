@@ -65,7 +65,7 @@ def lookup_keys(rows: DataFrame, dims: Sequence[tuple[Dimension, DataFrame]]) ->
 
 
 def positional_keys(rows: DataFrame, dims: Sequence[tuple[Dimension, DataFrame]], row_key: str) -> DataFrame:
-    """Append each dimension's key as the reference's join is written: key = row id.
+    """Append each dimension's key by position: row id n takes key n.
 
     Row ``n`` takes member ``n`` of every dimension by surrogate key. Keys are
     dense 0..m-1, so the left join on ``row_key == key`` matches exactly when

@@ -185,8 +185,9 @@ class Star:
 def build_dimensions(trips: DataFrame, positional: bool = False) -> dict[str, tuple[Dimension, DataFrame]]:
     """All seven dimensions built from cleaned trips.
 
-    ``positional`` builds the datetime dimension at trip grain, as the
-    reference shapes it; otherwise it has one member per distinct time pair.
+    ``positional`` builds the datetime dimension at trip grain, one member
+    per trip, as positional matching needs; otherwise it has one member per
+    distinct time pair.
     """
     dims = {}
     for dim in DIMENSIONS:
@@ -200,7 +201,8 @@ def fact_from(trips: DataFrame, dims: dict[str, tuple[Dimension, DataFrame]], ma
     """Fact rows for ``trips``: seven keys, vendor, flag and the seven amounts.
 
     ``match="natural"`` looks keys up by value; ``"position"`` gives trip n
-    member n of every dimension, as the reference's join is written.
+    member n of every dimension, the row-by-row pairing some consumers
+    of the star expect.
     """
     ordered = [dims[d.table] for d in DIMENSIONS]
     if match == "natural":
@@ -291,7 +293,7 @@ def fact_table_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fact_table_positional_job(spark: SparkSession, root: str) -> DataFrame:
-    """Fact table with keys matched by position, as the reference writes it."""
+    """Fact table with keys matched by position: trip n takes member n of each dimension."""
     return build_star(_raw(spark, root), match="position").fact
 
 
