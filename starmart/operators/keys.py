@@ -47,25 +47,20 @@ def dense_key(
     order_by: Sequence[str],
     num_partitions: int | None = None,
     first: bool = True,
-    distinct: bool = False,
 ) -> DataFrame:
     """Append ``name``: the 0-based position of each row in ``order_by`` order.
 
     Rows tied on ``order_by`` get distinct, adjacent positions in no set order.
     When ``order_by`` is unique the key is the dense rank, so it does not depend
     on input order or partitioning. The result is read from stored rows.
-
-    ``distinct=True`` first drops repeated rows. Equal rows share a range, so
-    the range shuffle also serves the deduplication and the rows cross the
-    network once. Use it only when ``order_by`` covers every column and no
-    value repeats heavily: repeats are not combined before the shuffle.
     """
     order = sort_order(order_by)
     n = _partitions(df, num_partitions)
-    ranged = df.repartitionByRange(n, *order)
-    if distinct:
-        ranged = ranged.distinct()
-    tagged = ranged.sortWithinPartitions(*order).withColumn(_POS, F.monotonically_increasing_id())
+    tagged = (
+        df.repartitionByRange(n, *order)
+        .sortWithinPartitions(*order)
+        .withColumn(_POS, F.monotonically_increasing_id())
+    )
     stored = materialize(tagged, f"keyed-{name}")
     part = F.shiftright(F.col(_POS), _LOCAL_BITS)
     counts = stored.groupBy(part.alias(_PART)).agg(F.count(F.lit(1)).alias("_n"))

@@ -156,12 +156,13 @@ def clean_trips(raw: DataFrame, num_partitions: int | None = None, aggs: dict |
     later branch reads the same rows instead of recomputing the deduplication.
     ``aggs`` carries per-trip aggregates over the copies (see ``distinct_trips``).
     """
+    # Copies are combined map-side before the deduplication shuffle, so even a
+    # row copied into a large share of the input costs one row per task; the
+    # range shuffle that numbers trips then sees distinct rows only.
+    keyed = dense_key(distinct_trips(raw, aggs), "trip_id", TRIP_COLUMNS, num_partitions, first=False)
     if aggs:
-        keyed = dense_key(distinct_trips(raw, aggs), "trip_id", TRIP_COLUMNS, num_partitions, first=False)
         return keyed.select(*TRIP_COLUMNS, "trip_id", *aggs)
-    # A trip repeats only a few times, so deduplicating inside the range
-    # shuffle costs one pass over the network instead of two.
-    return dense_key(trip_rows(raw), "trip_id", TRIP_COLUMNS, num_partitions, first=False, distinct=True)
+    return keyed
 
 
 @dataclass
