@@ -18,7 +18,7 @@ from starmart.operators.keys import append_keys, dense_key
 from starmart.operators.star import build_dimension
 from starmart.plans import reports, taxi
 from starmart.schema import PICKUP, TRIP_COLUMNS
-from starmart.session import staging_path
+from starmart.session import materialize, staging_path
 from starmart.sources.catalog import register_external, scan_table, store_table
 from starmart.sources.csv import (
     EXACT_CSV,
@@ -200,10 +200,14 @@ def trip_csv_quarantine_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def csv_to_star_schema(lines: DataFrame, raw_root: str, out_root: str, db: str = DEFAULT_DB) -> DataFrame:
-    """Land the files, parse them, store the quarantine, then run the star pipeline."""
+    """Land the files, parse them, store the quarantine, then run the star pipeline.
+
+    Parsed lines are stored once in the staging folder: the quarantine and
+    the star both read them, so the field parsing runs once.
+    """
     spark = lines.sparkSession
     land_files(lines, raw_root)
-    parsed = parse_trip_lines(read_landed(spark, raw_root))
+    parsed = materialize(parse_trip_lines(read_landed(spark, raw_root)), "parsed-lines")
     store_table(quarantined_lines(parsed), f"{db}.trip_csv_quarantine", f"{out_root.rstrip('/')}/trip_csv_quarantine")
     return run_star_pipeline(parsed_trips(parsed), out_root, db)
 
