@@ -97,6 +97,34 @@ def star_join(
     return out.select(*[F.col(f"{t}.{c}").alias(c) for t, c in columns])
 
 
+def lookup_star(
+    rows: DataFrame,
+    dims: Sequence[tuple[Dimension, DataFrame]],
+    columns: Sequence[tuple[str, str]],
+) -> DataFrame:
+    """The wide table straight from natural-key lookups, one join per dimension.
+
+    Each row is inner-joined to the dimension row holding its natural key
+    (NULL matches NULL) and the output takes ``columns`` as in ``star_join``,
+    with ``"fact"`` columns read from ``rows``. When every dimension holds
+    each natural key once, which dense keys over distinct members guarantee,
+    this equals looking the keys up and then star-joining the fact back on
+    them, with half the joins: a large dimension costs one shuffle of the
+    rows instead of two.
+    """
+    needed: dict[str, list[str]] = {}
+    for table, col in columns:
+        if table != "fact":
+            needed.setdefault(table, []).append(col)
+    out = rows
+    for dim, table in dims:
+        prefix = f"_{dim.table}_"
+        keep = list(dict.fromkeys([*dim.natural_key, *needed.get(dim.table, [])]))
+        right = table.select(*[F.col(c).alias(f"{prefix}{c}") for c in keep])
+        out = out.join(right, _null_safe_match(out, right, dim.natural_key, prefix), "inner")
+    return out.select(*[F.col(c if t == "fact" else f"_{t}_{c}").alias(c) for t, c in columns])
+
+
 def relationship_audit(
     fact: DataFrame,
     dims: Sequence[tuple[Dimension, DataFrame]],

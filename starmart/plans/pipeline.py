@@ -161,7 +161,7 @@ def trip_star_schema_build_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def report_summary_job(spark: SparkSession, root: str) -> DataFrame:
-    return report_summary(taxi.analytics_from(taxi.build_star(_raw(spark, root))))
+    return report_summary(taxi.analytics_by_lookup(_raw(spark, root)))
 
 
 def trips_by_pickup_date_write_job(spark: SparkSession, root: str) -> DataFrame:

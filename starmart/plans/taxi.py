@@ -18,6 +18,7 @@ from starmart.operators.star import (
     Dimension,
     build_dimension,
     lookup_keys,
+    lookup_star,
     positional_keys,
     relationship_audit,
     star_join,
@@ -227,6 +228,17 @@ def analytics_from(star: Star) -> DataFrame:
     return star_join(star.fact, star.dim_list(), ANALYTICS_COLUMNS)
 
 
+def analytics_by_lookup(raw: DataFrame) -> DataFrame:
+    """The wide table built from cleaned trips by one natural-key join per dimension.
+
+    Same rows as ``analytics_from(build_star(raw))`` (see ``lookup_star``);
+    used where the fact itself is not stored.
+    """
+    trips = clean_trips(raw)
+    dims = build_dimensions(trips)
+    return lookup_star(trips, [dims[d.table] for d in DIMENSIONS], ANALYTICS_COLUMNS)
+
+
 def audit(star: Star, mode: str) -> DataFrame:
     """Relationship audit of a built star."""
     return relationship_audit(star.fact, star.dim_list(), mode)
@@ -329,4 +341,4 @@ def tbl_analytics_job(spark: SparkSession, root: str) -> DataFrame:
     """Flagship: the wide analytics table, stored as table ``tbl_analytics``."""
     from starmart.sources.catalog import store_table
 
-    return store_table(analytics_from(build_star(_raw(spark, root))), "tbl_analytics")
+    return store_table(analytics_by_lookup(_raw(spark, root)), "tbl_analytics")
