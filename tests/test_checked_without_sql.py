@@ -304,3 +304,14 @@ def test_relationship_audit_counts_bad_keys_like_a_brute_force(spark, empty_fact
         for r in relationship_audit(fact, tables, "natural").collect()
     }
     assert got == _audit_by_hand(fact_rows, dims)
+
+
+@pytest.mark.parametrize("sf", ["odd", "sf0.001"])
+def test_wide_table_by_lookup_equals_star_join_over_the_fact(spark, sf):
+    raw = spark.read.parquet(f"{data_root(sf)}/trip_records.parquet")
+    star = taxi.build_star(raw)
+    joined = taxi.analytics_from(star)
+    looked_up = taxi.lookup_star(star.trips, star.dim_list(), taxi.ANALYTICS_COLUMNS)
+    assert looked_up.columns == joined.columns
+    assert looked_up.exceptAll(joined).count() == 0
+    assert joined.exceptAll(looked_up).count() == 0
