@@ -50,6 +50,25 @@ def new_arrivals(updates: DataFrame, keys: Sequence[str]) -> DataFrame:
 # Sinks ------------------------------------------------------------------------
 
 
+STATE_PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+CHANGELOG_CONF = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
+
+
+def keep_state_in_rocksdb(spark: SparkSession) -> None:
+    """Keep operator state in RocksDB unless the session already names a state store.
+
+    Ingest state holds one row per distinct trip ever seen, far more than an
+    executor's heap; RocksDB keeps it on local disk and uploads only each
+    batch's changes to the checkpoint. A query records its provider in its
+    checkpoint, so a restarted query keeps the one it started with.
+    """
+    if spark.conf.get(STATE_PROVIDER_CONF, None) is None:
+        spark.conf.set(STATE_PROVIDER_CONF, ROCKSDB_PROVIDER)
+        if spark.conf.get(CHANGELOG_CONF, None) is None:
+            spark.conf.set(CHANGELOG_CONF, "true")
+
+
 def _run(writer, available_now: bool) -> StreamingQuery:
     query = (writer.trigger(availableNow=True) if available_now else writer).start()
     if available_now:
@@ -59,6 +78,7 @@ def _run(writer, available_now: bool) -> StreamingQuery:
 
 def append_to_files(df: DataFrame, path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Append a stream to a Parquet folder; each micro-batch is committed once."""
+    keep_state_in_rocksdb(df.sparkSession)
     writer = (
         df.writeStream.format("parquet")
         .option("path", path)
@@ -78,6 +98,7 @@ def changelog(df: DataFrame, path: str, checkpoint: str, available_now: bool = T
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch_id={batch_id}")
 
+    keep_state_in_rocksdb(df.sparkSession)
     writer = df.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint).outputMode("update")
     return _run(writer, available_now)
 
@@ -90,6 +111,7 @@ def append_new_arrivals(
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         new_arrivals(batch, keys).write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch_id={batch_id}")
 
+    keep_state_in_rocksdb(updates.sparkSession)
     writer = updates.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint).outputMode("update")
     return _run(writer, available_now)
 
