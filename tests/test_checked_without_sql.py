@@ -315,3 +315,26 @@ def test_wide_table_by_lookup_equals_star_join_over_the_fact(spark, sf):
     assert looked_up.columns == joined.columns
     assert looked_up.exceptAll(joined).count() == 0
     assert joined.exceptAll(looked_up).count() == 0
+
+
+def test_landed_reader_keeps_byte_order_marks_and_line_ends(spark, tmp_path):
+    # Made-up file bodies covering byte-order marks, carriage returns and blank lines.
+    bodies = {
+        "bom_header.csv": "\ufeffa,b\r\n1,2\r\n",
+        "bom_only_line.csv": "\ufeff\nx\n",
+        "blank_lines.csv": "\n\n\ufeffnot a mark here\n",
+        "no_final_feed.csv": "h\nlast line",
+        "bom_no_final_feed.csv": "\ufeffh\nlast",
+    }
+    for name, body in bodies.items():
+        folder = tmp_path / f"source_file={name}"
+        folder.mkdir()
+        (folder / "part-00000.txt").write_bytes(body.encode("utf-8"))
+    expected = set()
+    for name, body in bodies.items():
+        pieces = body.split("\n")
+        if pieces[-1] == "":
+            pieces = pieces[:-1]
+        expected |= {(name, i + 1, line) for i, line in enumerate(pieces)}
+    got = {(r.source_file, r.line_no, r.line) for r in read_landed(spark, str(tmp_path)).collect()}
+    assert got == expected
