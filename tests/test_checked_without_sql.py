@@ -338,3 +338,19 @@ def test_landed_reader_keeps_byte_order_marks_and_line_ends(spark, tmp_path):
         expected |= {(name, i + 1, line) for i, line in enumerate(pieces)}
     got = {(r.source_file, r.line_no, r.line) for r in read_landed(spark, str(tmp_path)).collect()}
     assert got == expected
+
+
+def test_landed_line_numbers_hold_when_one_file_is_selected(spark):
+    root = data_root("sf0.001")
+    raw_root = staging_path(spark, "raw-zone")
+    lines = spark.read.parquet(f"{root}/trip_csv_lines.parquet")
+    land_files(lines, raw_root)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        for name in [r.source_file for r in lines.select("source_file").distinct().limit(2).collect()]:
+            got = read_landed(spark, raw_root).where(F.col("source_file") == name)
+            want = lines.where(F.col("source_file") == name).select(*got.columns)
+            assert got.exceptAll(want).count() == 0
+            assert want.exceptAll(got).count() == 0
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
