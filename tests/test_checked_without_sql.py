@@ -354,3 +354,27 @@ def test_landed_line_numbers_hold_when_one_file_is_selected(spark):
             assert want.exceptAll(got).count() == 0
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_csv_parse_with_shuffled_header_table_equals_broadcast(spark):
+    from starmart.sources.csv import parse_trip_lines
+
+    lines = spark.read.parquet(f"{data_root('odd')}/trip_csv_lines.parquet")
+    broadcast = parse_trip_lines(lines)
+    assert broadcast.count() > 0
+    keys = ["spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"]
+    before = {k: spark.conf.get(k, None) for k in keys}
+    for k in keys:
+        spark.conf.set(k, "-1")
+    try:
+        shuffled = parse_trip_lines(lines, broadcast_rows=0)
+        plan = shuffled._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" not in plan
+        assert shuffled.exceptAll(broadcast).count() == 0
+        assert broadcast.exceptAll(shuffled).count() == 0
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
