@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from contextlib import contextmanager
 import math
 import re
 
@@ -16,6 +17,23 @@ from starmart.sources.csv import land_files, read_landed
 from tests.compare import compare, data_root, duck
 
 INT_COLUMNS = {"VendorID", "passenger_count", "RatecodeID", "payment_type"}
+AUTO_BROADCAST = ["spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"]
+
+
+@contextmanager
+def no_auto_broadcast(spark):
+    """Joins inside the block shuffle unless a side is marked for broadcast."""
+    before = {k: spark.conf.get(k, None) for k in AUTO_BROADCAST}
+    for k in AUTO_BROADCAST:
+        spark.conf.set(k, "-1")
+    try:
+        yield
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
 TIME_COLUMNS = {"tpep_pickup_datetime", "tpep_dropoff_datetime"}
 INT_TEXT = re.compile(r"[+-]?[0-9]+")
 DOUBLE_TEXT = re.compile(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)")
@@ -125,9 +143,11 @@ def test_landed_line_numbers_with_shuffled_split_table(spark):
     land_files(lines, raw_root)
     spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
     try:
-        landed = read_landed(spark, raw_root, broadcast_rows=0)
-        assert landed.exceptAll(lines.select(*landed.columns)).count() == 0
-        assert lines.select(*landed.columns).exceptAll(landed).count() == 0
+        with no_auto_broadcast(spark):
+            landed = read_landed(spark, raw_root, broadcast_rows=0)
+            assert "BroadcastHashJoin" not in landed._jdf.queryExecution().executedPlan().toString()
+            assert landed.exceptAll(lines.select(*landed.columns)).count() == 0
+            assert lines.select(*landed.columns).exceptAll(landed).count() == 0
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
@@ -362,19 +382,8 @@ def test_csv_parse_with_shuffled_header_table_equals_broadcast(spark):
     lines = spark.read.parquet(f"{data_root('odd')}/trip_csv_lines.parquet")
     broadcast = parse_trip_lines(lines)
     assert broadcast.count() > 0
-    keys = ["spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"]
-    before = {k: spark.conf.get(k, None) for k in keys}
-    for k in keys:
-        spark.conf.set(k, "-1")
-    try:
+    with no_auto_broadcast(spark):
         shuffled = parse_trip_lines(lines, broadcast_rows=0)
-        plan = shuffled._jdf.queryExecution().executedPlan().toString()
-        assert "BroadcastHashJoin" not in plan
+        assert "BroadcastHashJoin" not in shuffled._jdf.queryExecution().executedPlan().toString()
         assert shuffled.exceptAll(broadcast).count() == 0
         assert broadcast.exceptAll(shuffled).count() == 0
-    finally:
-        for k, v in before.items():
-            if v is None:
-                spark.conf.unset(k)
-            else:
-                spark.conf.set(k, v)
