@@ -28,7 +28,16 @@ def _star(links: DataFrame, larger: bool) -> DataFrame:
     else:
         own = lowest.select("a", F.col("low").alias("b"))
         moved = moved.select(F.col("b").alias("a"), F.col("low").alias("b")).union(own)
-    return moved.where("a <> b").distinct()
+    return moved.where("a <> b")
+
+
+def _settled(links: DataFrame) -> bool:
+    """Whether each node either points to one smaller node or is pointed to."""
+    ends = links.select(F.col("a").alias("node"), F.lit(1).alias("out"), (F.col("a") < F.col("b")).alias("wrong")).union(
+        links.select("b", F.lit(0), F.lit(False))
+    )
+    nodes = ends.groupBy("node").agg(F.sum("out").alias("out"), F.count("*").alias("all"), F.max("wrong").alias("wrong"))
+    return nodes.where("wrong or out > 1 or (out = 1 and all > 1)").isEmpty()
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -39,10 +48,6 @@ def components(links: DataFrame) -> DataFrame:
     smallest of each component, which is its own.
     """
     links = materialize(links.where("a <> b").select("a", "b").distinct(), "links")
-    mark = None
-    while True:
-        now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b") % (1 << 40)), F.sum(F.xxhash64("b", "a") % (1 << 40))).first()
-        if now[0] == 0 or now == mark:
-            return links.select(F.col("a").alias("node"), F.col("b").alias("component"))
-        mark = now
-        links = materialize(_star(_star(links, larger=True), larger=False), "links")
+    while not _settled(links):
+        links = materialize(_star(_star(links, larger=True), larger=False).distinct(), "links")
+    return links.select(F.col("a").alias("node"), F.col("b").alias("component"))

@@ -34,8 +34,9 @@ from starmart.sources.tables import read_table
 BITS = 64
 SEED = 42
 
-#: Different fingerprints under one partition value beyond which they are linked through shared neighbours.
-CROWD = 1000
+#: Different fingerprints under one partition value beyond which they are linked through shared
+#: neighbours. Up to here comparing each pair is the cheaper way.
+CROWD = 10_000
 
 #: Cost of verifying a candidate pair, in rows listed or probed.
 PAIR_COST = 0.05
