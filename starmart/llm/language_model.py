@@ -238,13 +238,13 @@ def train_model(docs: DataFrame, known: Vocabulary, text_column: str = "text") -
             tokens = seen + size
             while seen < LEAST_TOKENS:
                 seen += use()
-            values = model.flat()
+            values = model.flat().astype(float)
             yield pa.RecordBatch.from_pydict({"cell": np.arange(len(values)), "value": values * tokens, "weight": np.full(len(values), float(tokens))})
 
     body = F.coalesce(F.col(text_column).cast("binary"), F.lit("").cast("binary")).alias("body")
     learned = docs.select(body).mapInArrow(learn, "cell long, value double, weight double")
     cells = learned.groupBy("cell").agg((F.sum("value") / F.sum("weight")).alias("value")).toArrow()
-    values = LogBilinear.start(known.unigram).flat()
+    values = LogBilinear.start(known.unigram).flat().astype(float)
     values[cells.column("cell").to_numpy()] = cells.column("value").to_numpy()
     return LogBilinear.from_flat(values)
 
