@@ -7,7 +7,7 @@ by a class made from their ending; within a class a word's share follows its cou
 every word, unseen ones included, has a probability.
 
 Training covers every token of the training documents. Each task trains on its own
-documents from the same start, telling true tokens from noise drawn by frequency, and
+documents from a common start, telling true tokens from noise drawn by frequency, and
 Spark averages the tasks' parameters, weighted by tokens. Because contexts add up in the
 exponent, the sums that normalise all pairs of context tokens are one matrix product, and
 a scored token costs a few lookups.
@@ -18,6 +18,7 @@ number; the rest are joined to the documents that hold them by a 64-bit hash.
 
 from __future__ import annotations
 
+import copy
 import zlib
 from collections import Counter
 from dataclasses import dataclass, field
@@ -42,8 +43,8 @@ CONTEXT = 2
 NOISE = 32
 BATCH = 1024
 
-#: Tokens a task trains on at least; a smaller share of the corpus is passed over repeatedly.
-LEAST_TOKENS = 1_000_000
+#: Tokens that the common start of all tasks is trained on, roughly at most, and how often.
+START_TOKENS, START_PASSES = 2_000_000, 2
 
 #: Words whose counts are broadcast, at most.
 FREQUENT = 100_000
@@ -211,40 +212,56 @@ def with_contexts(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return before, ids
 
 
+def _tokens(texts: list[bytes], known: Vocabulary, memo: Memo) -> np.ndarray:
+    """The model ids of the texts' tokens, end tokens included."""
+    words = [w for t in texts for w in (*t.translate(LOWER).split(), END)]
+    return known.ids[np.fromiter(map(memo.__getitem__, words), np.int64, len(words))]
+
+
+def _pass_over(model: LogBilinear, ids: np.ndarray, unigram: np.ndarray, random: np.random.Generator) -> None:
+    before, token = with_contexts(ids)
+    for at in range(0, len(token), BATCH):
+        model.learn(before[:, at : at + BATCH], token[at : at + BATCH], unigram, random)
+
+
 def train_model(docs: DataFrame, known: Vocabulary, text_column: str = "text") -> LogBilinear:
-    """Train on every token of every text and average the tasks' parameters."""
-    shared = docs.sparkSession.sparkContext.broadcast(known)
+    """Train on every token of every text and average the tasks' parameters.
 
-    def learn(parts):
-        known = shared.value
-        memo, model, random = known.memo(), LogBilinear.start(known.unigram), np.random.default_rng(5)
-        held, size, seen = [], 0, 0
+    Parameters can be averaged if all tasks start from the same half-trained model, so one
+    machine first trains on about :data:`START_TOKENS` tokens of texts picked by a hash.
+    """
+    context = docs.sparkSession.sparkContext
+    words = context.broadcast(known)
+    body = docs.select(F.coalesce(F.col(text_column).cast("binary"), F.lit("").cast("binary")).alias("body"))
 
-        def use():
-            before, token = with_contexts(np.concatenate(held))
-            for at in range(0, len(token), BATCH):
-                model.learn(before[:, at : at + BATCH], token[at : at + BATCH], known.unigram, random)
-            return len(token)
+    def encode(parts):
+        memo = words.value.memo()
+        for part in parts:
+            yield pa.RecordBatch.from_pydict({"ids": [_tokens([t], words.value, memo).tobytes() for t in part.column("body").to_pylist()]})
+
+    picked = body.where(F.pmod(F.xxhash64("body"), F.lit(1_000_000)) < START_TOKENS / max(known.tokens, 1) * 1_000_000)
+    texts = sorted(picked.mapInArrow(encode, "ids binary").toArrow().column("ids").to_pylist())
+    model, random = LogBilinear.start(known.unigram), np.random.default_rng(5)
+    random.shuffle(texts)
+    ids = np.frombuffer(b"".join(texts), np.int32)
+    for _ in range(START_PASSES):
+        _pass_over(model, ids, known.unigram, random)
+    started = context.broadcast(model)
 
+    def learn(parts):
+        known, model, random = words.value, copy.deepcopy(started.value), np.random.default_rng(7)
+        memo, seen = known.memo(), 0
         for part in parts:
-            for text in part.column("body").to_pylist():
-                words = text.translate(LOWER).split()
-                held.append(np.append(known.ids[np.fromiter(map(memo.__getitem__, words), np.int64, len(words))], np.int32(0)))
-                size += len(words) + 1
-                if size >= LEAST_TOKENS:
-                    seen += use()
-                    held, size = [], 0
-        if held:
-            tokens = seen + size
-            while seen < LEAST_TOKENS:
-                seen += use()
+            ids = _tokens(part.column("body").to_pylist(), known, memo)
+            _pass_over(model, ids, known.unigram, random)
+            seen += len(ids)
+        if seen:
             values = model.flat().astype(float)
-            yield pa.RecordBatch.from_pydict({"cell": np.arange(len(values)), "value": values * tokens, "weight": np.full(len(values), float(tokens))})
+            yield pa.RecordBatch.from_pydict({"cell": np.arange(len(values)), "value": values * seen, "weight": np.full(len(values), float(seen))})
 
-    body = F.coalesce(F.col(text_column).cast("binary"), F.lit("").cast("binary")).alias("body")
-    learned = docs.select(body).mapInArrow(learn, "cell long, value double, weight double")
+    learned = body.mapInArrow(learn, "cell long, value double, weight double")
     cells = learned.groupBy("cell").agg((F.sum("value") / F.sum("weight")).alias("value")).toArrow()
-    values = LogBilinear.start(known.unigram).flat().astype(float)
+    values = model.flat().astype(float)
     values[cells.column("cell").to_numpy()] = cells.column("value").to_numpy()
     return LogBilinear.from_flat(values)
 
