@@ -34,7 +34,7 @@ DIMENSIONS = 48
 NONZERO = 6
 
 #: Labelled documents that vectors and network are trained on, at most.
-SAMPLE = 10_000
+SAMPLE = 6_000
 
 HIDDEN = 24
 
@@ -62,12 +62,16 @@ def index_vectors() -> np.ndarray:
 def word_vectors(documents: list[np.ndarray]) -> np.ndarray:
     """Unit vectors: each row's own index vector plus the mean of those beside it in the documents."""
     index = index_vectors()
-    packed = np.concatenate([d for d in documents if len(d)] or [np.zeros(0, np.int64)])
-    words, shapes = packed >> 32, packed & 0xFFFFFFFF
-    rows = np.concatenate([words[1:], words[:-1], words, shapes])
-    beside = np.concatenate([words[:-1], words[1:], shapes, words])
-    count = np.maximum(np.bincount(rows, minlength=len(index)), 1)
-    context = np.stack([np.bincount(rows, column[beside], len(index)) for column in index.T], axis=1) / count[:, None]
+    context, count = np.zeros(index.shape), np.ones(len(index))
+    for at in range(0, len(documents), 200):
+        packed = np.concatenate(documents[at : at + 200])
+        words, shapes = packed >> 32, packed & 0xFFFFFFFF
+        rows = np.concatenate([words[1:], words[:-1], words, shapes])
+        beside = np.concatenate([words[:-1], words[1:], shapes, words])
+        count += np.bincount(rows, minlength=len(index))
+        for place, column in enumerate(index.T):
+            context[:, place] += np.bincount(rows, column[beside], len(index))
+    context /= count[:, None]
     vectors = index / np.sqrt(NONZERO) + context
     return (vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)).astype(np.float32)
 

@@ -9,6 +9,7 @@ flows back to the sentences, so the model learns which ones carry the label.
 from __future__ import annotations
 
 import zlib
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,7 +25,7 @@ from starmart.sources.tables import read_table
 WEIGHTS = 1 << 18
 
 #: Labelled documents that the model is trained on, at most.
-SAMPLE = 16_000
+SAMPLE = 10_000
 
 #: Standard errors by which a feature's share of toxic and of clean documents must differ for it to get a weight.
 EVIDENCE = 6.0
@@ -71,31 +72,44 @@ class SentenceModel:
         return score
 
 
-def train(documents: list[tuple[int, np.ndarray, np.ndarray]], rounds: int = 60, rate: float = 0.3, decay: float = 1e-4) -> SentenceModel:
-    """Fit a sentence model to (label, features per word as rows, sentence starts) by AdaGrad on the noisy-or likelihood."""
-    if not documents:
-        return SentenceModel(np.zeros(WEIGHTS), -8.0)
-    labels = np.array([d[0] for d in documents], float)
-    sizes = np.array([len(d[1]) for d in documents])
-    spans = np.array([len(d[2]) for d in documents])
-    features = np.concatenate([d[1] for d in documents])
-    starts = np.concatenate([d[2] + before for d, before in zip(documents, np.cumsum(sizes) - sizes, strict=True)])
-    sentence = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(features))))
-    owner = np.repeat(np.arange(len(documents)), spans)
-    word_owner = owner[sentence]
-    pairs = np.unique(np.concatenate([word_owner * WEIGHTS + column for column in features.T]))
-    count = np.maximum(np.array([(labels == y).sum() for y in (0, 1)]), 1)
-    seen = [np.bincount(pairs[labels[pairs // WEIGHTS] == y] % WEIGHTS, minlength=WEIGHTS) for y in (0, 1)]
-    share = (seen[0] + seen[1]) / count.sum()
+def telling_features(documents: Iterable[tuple[int, np.ndarray, np.ndarray]]) -> np.ndarray:
+    """Which features occur in clearly different shares of toxic and of clean documents."""
+    count, seen = np.zeros(2), np.zeros((2, WEIGHTS))
+    for label, features, _ in documents:
+        count[label] += 1
+        seen[label, np.unique(features)] += 1
+    count = np.maximum(count, 1)
+    share = seen.sum(0) / count.sum()
     error = np.sqrt(np.maximum(share * (1 - share), 1e-12) * (1 / count).sum())
-    used = np.abs(seen[1] / count[1] - seen[0] / count[0]) > EVIDENCE * error
+    return np.abs(seen[1] / count[1] - seen[0] / count[0]) > EVIDENCE * error
+
+
+def train(documents: Callable[[], Iterable[tuple[int, np.ndarray, np.ndarray]]], rounds: int = 60, rate: float = 0.3, decay: float = 1e-4) -> SentenceModel:
+    """Fit a sentence model by AdaGrad on the noisy-or likelihood.
+
+    ``documents()`` gives, as often as it is called, (label, features with a row per word,
+    sentence starts). Only telling features are held, so memory stays far below the texts'.
+    """
+    used = telling_features(documents())
+    labels, spans, sentence, feature, total = [], [], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], 0
+    for label, features, starts in documents():
+        word, column = np.nonzero(used[features])
+        sentence.append(np.searchsorted(starts, word, side="right") - 1 + total)
+        feature.append(features[word, column])
+        labels.append(label)
+        spans.append(len(starts))
+        total += len(starts)
     weights, bias, squares, bias_square = np.zeros(WEIGHTS), -6.0, np.full(WEIGHTS, 1e-6), 1e-6
+    if not labels:
+        return SentenceModel(weights, bias)
+    labels, owner = np.array(labels, float), np.repeat(np.arange(len(spans)), spans)
+    sentence, feature = np.concatenate(sentence), np.concatenate(feature)
     for _ in range(rounds):
-        odds = np.clip(np.bincount(sentence, weights[features].sum(1), len(starts)) + bias, -30, 30)
-        clean = np.bincount(owner, np.logaddexp(0, odds), len(documents))  # minus log of the chance that all are clean
+        odds = np.clip(np.bincount(sentence, weights[feature], total) + bias, -30, 30)
+        clean = np.bincount(owner, np.logaddexp(0, odds), len(labels))  # minus log of the chance that all are clean
         toxic = np.maximum(-np.expm1(-clean), 1e-9)
-        slope = (1 - labels / toxic)[owner] / (1 + np.exp(-odds)) / len(documents)
-        pull = np.bincount(features.ravel(), np.repeat(slope[sentence], features.shape[1]), WEIGHTS) * used + decay * weights / len(documents)
+        slope = (1 - labels / toxic)[owner] / (1 + np.exp(-odds)) / len(labels)
+        pull = np.bincount(feature, slope[sentence], WEIGHTS) + decay * weights / len(labels)
         squares += pull * pull
         weights -= rate * pull / np.sqrt(squares)
         bias_square += slope.sum() ** 2
@@ -116,10 +130,13 @@ def train_toxicity(labelled: DataFrame, id_column: str = "doc_id", text_column:
 
     rows = labelled.select((F.col("label") + 2 * F.monotonically_increasing_id()).alias("key"), text_column)
     found = map_texts(id_and_text(rows, "key", text_column), features, "id long, words binary, starts binary").toArrow()
-    return train([
-        (i % 2, np.frombuffer(w, "<i4").reshape(-1, 3), np.frombuffer(s, "<i8"))
-        for i, w, s in zip(*(found.column(c).to_pylist() for c in ("id", "words", "starts")), strict=True)
-    ])
+
+    def documents():
+        for part in found.to_batches():
+            for i, words, starts in zip(*(part.column(c) for c in ("id", "words", "starts")), strict=True):
+                yield i.as_py() % 2, np.frombuffer(words.as_buffer(), "<i4").reshape(-1, 3), np.frombuffer(starts.as_buffer(), "<i8")
+
+    return train(documents)
 
 
 def score_toxicity(docs: DataFrame, model: SentenceModel, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
