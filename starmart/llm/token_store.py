@@ -26,6 +26,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 import zstandard
 from pyarrow import fs
 from pyspark import TaskContext
@@ -47,6 +48,10 @@ FRAME_BYTES = 1 << 18
 #: Text bytes a written file aims at.
 FILE_BYTES = 64 << 20
 
+#: Byte-level vocabularies write printable bytes as themselves and the others, in order, as the letters from U+0100 on.
+_HIDDEN = [b for b in range(256) if not (0x21 <= b <= 0x7E or 0xA1 <= b <= 0xAC or b >= 0xAE)]
+BYTE_LETTERS = {b: 256 + n for n, b in enumerate(_HIDDEN)}
+
 VOCABULARY_FILE = "word_bpe_49k.json"
 END_ID = 2
 
@@ -55,27 +60,35 @@ class WordEncoder:
     """Encodes texts with a tokenizer that never joins characters across white space.
 
     A word's ids don't depend on its neighbours then, so each different word is encoded
-    once and remembered. Plain ASCII words go straight to the tokenizer's model, piece by
-    piece as its split pattern cuts them; all others take its full path.
+    once and remembered, and so is each piece that the split pattern cuts it into. Words
+    with characters beyond the Latin ones, which may change when composed or lower-cased
+    in context, take the tokenizer's full path.
     """
 
-    PLAIN = re.compile(rb"[!-~]+")
-    PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+")
+    LATIN = re.compile("[!-~\u00a1-\u012f\u0131-\u017f]+")
+    PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = False
-        self.pieces = Memo(lambda piece: [t.id for t in self.tokenizer.model.tokenize(piece)])
+        self.pieces = Memo(self.piece)
         self.words = Memo(self.word)
 
+    def piece(self, piece: bytes) -> bytes:
+        """The ids of a lower-case piece, through the model's letters for bytes."""
+        ids = [t.id for t in self.tokenizer.model.tokenize(piece.decode("latin-1").translate(BYTE_LETTERS))]
+        return struct.pack(f"<{len(ids)}I", *ids)
+
     def word(self, word: bytes) -> bytes:
-        if self.PLAIN.fullmatch(word) and b"<|" not in word:
-            ids = [i for piece in self.PIECES.findall(word.decode().lower()) for i in self.pieces[piece]]
-        else:
-            ids = self.tokenizer.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids
-        return np.array(ids, "<u4").tobytes()
+        core = word.rstrip(b".,;:!?")
+        if core.isalpha():  # ASCII letters alone, the most common case
+            return self.pieces[core.lower()] + (self.pieces[word[len(core) :]] if len(core) < len(word) else b"")
+        text = word.decode("utf-8", "replace")
+        if self.LATIN.fullmatch(text) and "<|" not in text:
+            return b"".join([self.pieces[piece.encode()] for piece in self.PIECES.findall(text.lower())])
+        ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def __call__(self, text: bytes) -> bytes:
         return b"".join(map(self.words.__getitem__, text.split()))
