@@ -136,7 +136,7 @@ def vocabulary(counts: DataFrame) -> Vocabulary:
         ids=np.array([i if i < NAMED else NAMED + r[2] for i, r in enumerate(frequent)] + list(range(NAMED, NAMED + CLASSES)), np.int32),
         log_counts=np.log10(np.array([r[0] for r in frequent] + [0] * CLASSES) + 0.5),
         class_logs=np.concatenate([np.zeros(NAMED), np.log10(classes[:, 0] + 0.5 * (classes[:, 1] + 1))]),
-        unigram=unigram / unigram.sum(),
+        unigram=(unigram / unigram.sum()).astype(np.float32),  # training is several times faster without doubles
         tokens=tokens,
         words=words,
     )
@@ -179,8 +179,7 @@ class LogBilinear:
         false = -1 / (1 + np.exp(-np.clip(logit(predicted @ self.target[noise].T, noise), -30, 30)))
         pull = true[:, None] * known + false @ self.target[noise]
         sums = [np.zeros_like(x) for x in (self.bias, self.target, self.context, self.position)]
-        np.add.at(sums[0], token, true)
-        np.add.at(sums[0], noise, false.sum(0))
+        sums[0] += np.bincount(token, true, len(unigram)) + np.bincount(noise, false.sum(0), len(unigram))
         np.add.at(sums[1], token, true[:, None] * predicted)
         np.add.at(sums[1], noise, false.T @ predicted)
         for place in range(CONTEXT):
