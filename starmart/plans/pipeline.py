@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import pickup_date
+from starmart.functions.decode import payment_label
 from starmart.operators.aggregate import money_sum
 from starmart.operators.keys import append_keys, dense_key
 from starmart.operators.star import build_dimension
@@ -161,7 +162,8 @@ def trip_star_schema_build_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def report_summary_job(spark: SparkSession, root: str) -> DataFrame:
-    return report_summary(taxi.analytics_by_lookup(_raw(spark, root)))
+    """The feed from distinct trips with decoded payments, which hold all that the wide table would give it."""
+    return report_summary(taxi.distinct_trips(_raw(spark, root)).withColumn("payment_type_name", payment_label()))
 
 
 def trips_by_pickup_date_write_job(spark: SparkSession, root: str) -> DataFrame:
@@ -230,6 +232,5 @@ def incremental_trip_load_job(spark: SparkSession, root: str) -> DataFrame:
 def monotonic_unique_key_job(spark: SparkSession, root: str) -> DataFrame:
     from starmart.operators.keys import unique_key
 
-    trips = taxi.distinct_trips(_raw(spark, root))
-    members = trips.select("pickup_latitude", "pickup_longitude").distinct()
+    members = _raw(spark, root).select("pickup_latitude", "pickup_longitude").distinct()
     return unique_key(members, "pickup_location_id")

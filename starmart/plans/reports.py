@@ -73,7 +73,7 @@ def tip_rate_by_hour(trips: DataFrame) -> DataFrame:
         & F.col("tip_amount").isNotNull()
     )
     return kept.groupBy(F.hour(F.col(PICKUP)).alias("pick_hour")).agg(
-        _trips(), (money_sum("tip_amount") / money_sum("fare_amount")).cast("double").alias("tip_rate")
+        _trips(), (F.sum("tip_amount") / F.sum("fare_amount")).alias("tip_rate")
     )
 
 

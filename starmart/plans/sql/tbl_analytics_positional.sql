@@ -1,14 +1,66 @@
--- tbl_analytics_positional: reference statement over the input tables (DuckDB).
-WITH trips AS (SELECT DISTINCT VendorID, tpep_pickup_datetime, tpep_dropoff_datetime, passenger_count, trip_distance, pickup_longitude, pickup_latitude, RatecodeID, store_and_fwd_flag, dropoff_longitude, dropoff_latitude, payment_type, fare_amount, extra, mta_tax, tip_amount, tolls_amount, improvement_surcharge, total_amount FROM trip_records),
-clean AS (SELECT VendorID, tpep_pickup_datetime, tpep_dropoff_datetime, passenger_count, trip_distance, pickup_longitude, pickup_latitude, RatecodeID, store_and_fwd_flag, dropoff_longitude, dropoff_latitude, payment_type, fare_amount, extra, mta_tax, tip_amount, tolls_amount, improvement_surcharge, total_amount, CAST(row_number() OVER (ORDER BY VendorID NULLS FIRST, tpep_pickup_datetime NULLS FIRST, tpep_dropoff_datetime NULLS FIRST, passenger_count NULLS FIRST, trip_distance NULLS FIRST, pickup_longitude NULLS FIRST, pickup_latitude NULLS FIRST, RatecodeID NULLS FIRST, store_and_fwd_flag NULLS FIRST, dropoff_longitude NULLS FIRST, dropoff_latitude NULLS FIRST, payment_type NULLS FIRST, fare_amount NULLS FIRST, extra NULLS FIRST, mta_tax NULLS FIRST, tip_amount NULLS FIRST, tolls_amount NULLS FIRST, improvement_surcharge NULLS FIRST, total_amount NULLS FIRST) - 1 AS BIGINT) AS trip_id FROM trips),
-datetime_dim AS (SELECT datetime_id, tpep_pickup_datetime, CAST(hour(tpep_pickup_datetime) AS INTEGER) AS pick_hour, CAST(day(tpep_pickup_datetime) AS INTEGER) AS pick_day, CAST(month(tpep_pickup_datetime) AS INTEGER) AS pick_month, CAST(year(tpep_pickup_datetime) AS INTEGER) AS pick_year, CAST(dayofweek(tpep_pickup_datetime) + 1 AS INTEGER) AS pick_weekday, tpep_dropoff_datetime, CAST(hour(tpep_dropoff_datetime) AS INTEGER) AS drop_hour, CAST(day(tpep_dropoff_datetime) AS INTEGER) AS drop_day, CAST(month(tpep_dropoff_datetime) AS INTEGER) AS drop_month, CAST(year(tpep_dropoff_datetime) AS INTEGER) AS drop_year, CAST(dayofweek(tpep_dropoff_datetime) + 1 AS INTEGER) AS drop_weekday FROM (SELECT CAST(row_number() OVER (ORDER BY tpep_pickup_datetime NULLS FIRST, tpep_dropoff_datetime NULLS FIRST) - 1 AS BIGINT) AS datetime_id, * FROM (SELECT DISTINCT tpep_pickup_datetime, tpep_dropoff_datetime FROM trip_records))),
-passenger_count_dim AS (SELECT passenger_count_id, passenger_count FROM (SELECT CAST(row_number() OVER (ORDER BY passenger_count NULLS FIRST) - 1 AS BIGINT) AS passenger_count_id, * FROM (SELECT DISTINCT passenger_count FROM trip_records))),
-trip_distance_dim AS (SELECT trip_distance_id, trip_distance FROM (SELECT CAST(row_number() OVER (ORDER BY trip_distance NULLS FIRST) - 1 AS BIGINT) AS trip_distance_id, * FROM (SELECT DISTINCT trip_distance FROM trip_records))),
-rate_code_dim AS (SELECT rate_code_id, RatecodeID, CASE RatecodeID WHEN 1 THEN 'Standard rate' WHEN 2 THEN 'JFK' WHEN 3 THEN 'Newark' WHEN 4 THEN 'Nassau or Westchester' WHEN 5 THEN 'Negotiated fare' WHEN 6 THEN 'Group ride' ELSE 'Unknown' END AS rate_code_name FROM (SELECT CAST(row_number() OVER (ORDER BY RatecodeID NULLS FIRST) - 1 AS BIGINT) AS rate_code_id, * FROM (SELECT DISTINCT RatecodeID FROM trip_records))),
-pickup_location_dim AS (SELECT pickup_location_id, pickup_latitude, pickup_longitude FROM (SELECT CAST(row_number() OVER (ORDER BY pickup_latitude NULLS FIRST, pickup_longitude NULLS FIRST) - 1 AS BIGINT) AS pickup_location_id, * FROM (SELECT DISTINCT pickup_latitude, pickup_longitude FROM trip_records))),
-dropoff_location_dim AS (SELECT dropoff_location_id, dropoff_latitude, dropoff_longitude FROM (SELECT CAST(row_number() OVER (ORDER BY dropoff_latitude NULLS FIRST, dropoff_longitude NULLS FIRST) - 1 AS BIGINT) AS dropoff_location_id, * FROM (SELECT DISTINCT dropoff_latitude, dropoff_longitude FROM trip_records))),
-payment_type_dim AS (SELECT payment_type_id, payment_type, CASE payment_type WHEN 1 THEN 'Credit card' WHEN 2 THEN 'Cash' WHEN 3 THEN 'No charge' WHEN 4 THEN 'Dispute' WHEN 5 THEN 'Unknown' WHEN 6 THEN 'Voided trip' ELSE 'Unknown' END AS payment_type_name FROM (SELECT CAST(row_number() OVER (ORDER BY payment_type NULLS FIRST) - 1 AS BIGINT) AS payment_type_id, * FROM (SELECT DISTINCT payment_type FROM trip_records))),
-sizes AS (SELECT (SELECT count(*) FROM datetime_dim) AS n_datetime_dim, (SELECT count(*) FROM passenger_count_dim) AS n_passenger_count_dim, (SELECT count(*) FROM trip_distance_dim) AS n_trip_distance_dim, (SELECT count(*) FROM rate_code_dim) AS n_rate_code_dim, (SELECT count(*) FROM pickup_location_dim) AS n_pickup_location_dim, (SELECT count(*) FROM dropoff_location_dim) AS n_dropoff_location_dim, (SELECT count(*) FROM payment_type_dim) AS n_payment_type_dim),
-fact AS (SELECT c.trip_id, c.VendorID, c.trip_id AS datetime_id, CASE WHEN c.trip_id < s.n_passenger_count_dim THEN c.trip_id END AS passenger_count_id, CASE WHEN c.trip_id < s.n_trip_distance_dim THEN c.trip_id END AS trip_distance_id, CASE WHEN c.trip_id < s.n_rate_code_dim THEN c.trip_id END AS rate_code_id, c.store_and_fwd_flag, CASE WHEN c.trip_id < s.n_pickup_location_dim THEN c.trip_id END AS pickup_location_id, CASE WHEN c.trip_id < s.n_dropoff_location_dim THEN c.trip_id END AS dropoff_location_id, CASE WHEN c.trip_id < s.n_payment_type_dim THEN c.trip_id END AS payment_type_id, c.fare_amount, c.extra, c.mta_tax, c.tip_amount, c.tolls_amount, c.improvement_surcharge, c.total_amount FROM clean c, sizes s),
-dt_trip AS (SELECT datetime_id, tpep_pickup_datetime, CAST(hour(tpep_pickup_datetime) AS INTEGER) AS pick_hour, CAST(day(tpep_pickup_datetime) AS INTEGER) AS pick_day, CAST(month(tpep_pickup_datetime) AS INTEGER) AS pick_month, CAST(year(tpep_pickup_datetime) AS INTEGER) AS pick_year, CAST(dayofweek(tpep_pickup_datetime) + 1 AS INTEGER) AS pick_weekday, tpep_dropoff_datetime, CAST(hour(tpep_dropoff_datetime) AS INTEGER) AS drop_hour, CAST(day(tpep_dropoff_datetime) AS INTEGER) AS drop_day, CAST(month(tpep_dropoff_datetime) AS INTEGER) AS drop_month, CAST(year(tpep_dropoff_datetime) AS INTEGER) AS drop_year, CAST(dayofweek(tpep_dropoff_datetime) + 1 AS INTEGER) AS drop_weekday FROM (SELECT CAST(row_number() OVER (ORDER BY tpep_pickup_datetime NULLS FIRST, tpep_dropoff_datetime NULLS FIRST) - 1 AS BIGINT) AS datetime_id, tpep_pickup_datetime, tpep_dropoff_datetime FROM (SELECT DISTINCT VendorID, tpep_pickup_datetime, tpep_dropoff_datetime, passenger_count, trip_distance, pickup_longitude, pickup_latitude, RatecodeID, store_and_fwd_flag, dropoff_longitude, dropoff_latitude, payment_type, fare_amount, extra, mta_tax, tip_amount, tolls_amount, improvement_surcharge, total_amount FROM trip_records)))
-SELECT f.trip_id, f.VendorID, d.tpep_pickup_datetime, d.tpep_dropoff_datetime, p.passenger_count, t.trip_distance, r.rate_code_name, pick.pickup_latitude, pick.pickup_longitude, dropoff.dropoff_latitude, dropoff.dropoff_longitude, pay.payment_type_name, f.fare_amount, f.extra, f.mta_tax, f.tip_amount, f.tolls_amount, f.improvement_surcharge, f.total_amount FROM fact f JOIN dt_trip d ON f.datetime_id = d.datetime_id JOIN passenger_count_dim p ON f.passenger_count_id = p.passenger_count_id JOIN trip_distance_dim t ON f.trip_distance_id = t.trip_distance_id JOIN rate_code_dim r ON f.rate_code_id = r.rate_code_id JOIN pickup_location_dim pick ON f.pickup_location_id = pick.pickup_location_id JOIN dropoff_location_dim dropoff ON f.dropoff_location_id = dropoff.dropoff_location_id JOIN payment_type_dim pay ON f.payment_type_id = pay.payment_type_id
+-- Row n holds the n-th trip's own amounts beside the n-th value of every sorted list of distinct
+-- values, for as long as all lists go on; times are listed once a trip.
+WITH trips AS (
+    SELECT DISTINCT
+        VendorID, tpep_pickup_datetime, tpep_dropoff_datetime, passenger_count,
+        trip_distance, pickup_longitude, pickup_latitude, RatecodeID,
+        store_and_fwd_flag, dropoff_longitude, dropoff_latitude, payment_type,
+        fare_amount, extra, mta_tax, tip_amount,
+        tolls_amount, improvement_surcharge, total_amount
+    FROM trip_records
+),
+amounts AS (
+    SELECT *, row_number() OVER (ORDER BY
+        VendorID NULLS FIRST, tpep_pickup_datetime NULLS FIRST, tpep_dropoff_datetime NULLS FIRST, passenger_count NULLS FIRST,
+        trip_distance NULLS FIRST, pickup_longitude NULLS FIRST, pickup_latitude NULLS FIRST, RatecodeID NULLS FIRST,
+        store_and_fwd_flag NULLS FIRST, dropoff_longitude NULLS FIRST, dropoff_latitude NULLS FIRST, payment_type NULLS FIRST,
+        fare_amount NULLS FIRST, extra NULLS FIRST, mta_tax NULLS FIRST, tip_amount NULLS FIRST,
+        tolls_amount NULLS FIRST, improvement_surcharge NULLS FIRST, total_amount NULLS FIRST) AS n
+    FROM trips
+),
+times AS (
+    SELECT tpep_pickup_datetime AS pickup_time, tpep_dropoff_datetime AS dropoff_time,
+        row_number() OVER (ORDER BY tpep_pickup_datetime NULLS FIRST, tpep_dropoff_datetime NULLS FIRST) AS n
+    FROM trips
+),
+riders AS (
+    SELECT passenger_count, row_number() OVER (ORDER BY passenger_count NULLS FIRST) AS n FROM (SELECT DISTINCT passenger_count FROM trip_records)
+),
+miles AS (
+    SELECT trip_distance, row_number() OVER (ORDER BY trip_distance NULLS FIRST) AS n FROM (SELECT DISTINCT trip_distance FROM trip_records)
+),
+rates AS (
+    SELECT RatecodeID, row_number() OVER (ORDER BY RatecodeID NULLS FIRST) AS n FROM (SELECT DISTINCT RatecodeID FROM trip_records)
+),
+starts AS (
+    SELECT pickup_latitude, pickup_longitude, row_number() OVER (ORDER BY pickup_latitude NULLS FIRST, pickup_longitude NULLS FIRST) AS n FROM (SELECT DISTINCT pickup_latitude, pickup_longitude FROM trip_records)
+),
+stops AS (
+    SELECT dropoff_latitude, dropoff_longitude, row_number() OVER (ORDER BY dropoff_latitude NULLS FIRST, dropoff_longitude NULLS FIRST) AS n FROM (SELECT DISTINCT dropoff_latitude, dropoff_longitude FROM trip_records)
+),
+payments AS (
+    SELECT payment_type, row_number() OVER (ORDER BY payment_type NULLS FIRST) AS n FROM (SELECT DISTINCT payment_type FROM trip_records)
+)
+SELECT
+    CAST(n - 1 AS BIGINT) AS trip_id, amounts.VendorID,
+    times.pickup_time AS tpep_pickup_datetime, times.dropoff_time AS tpep_dropoff_datetime,
+    riders.passenger_count, miles.trip_distance,
+    CASE rates.RatecodeID
+        WHEN 1 THEN 'Standard rate' WHEN 2 THEN 'JFK' WHEN 3 THEN 'Newark' WHEN 4 THEN 'Nassau or Westchester'
+        WHEN 5 THEN 'Negotiated fare' WHEN 6 THEN 'Group ride' ELSE 'Unknown'
+    END AS rate_code_name,
+    starts.pickup_latitude, starts.pickup_longitude, stops.dropoff_latitude, stops.dropoff_longitude,
+    CASE payments.payment_type
+        WHEN 1 THEN 'Credit card' WHEN 2 THEN 'Cash' WHEN 3 THEN 'No charge'
+        WHEN 4 THEN 'Dispute' WHEN 6 THEN 'Voided trip' ELSE 'Unknown'
+    END AS payment_type_name,
+    amounts.fare_amount, amounts.extra, amounts.mta_tax, amounts.tip_amount, amounts.tolls_amount,
+    amounts.improvement_surcharge, amounts.total_amount
+FROM payments
+JOIN rates USING (n)
+JOIN riders USING (n)
+JOIN miles USING (n)
+JOIN starts USING (n)
+JOIN stops USING (n)
+JOIN times USING (n)
+JOIN amounts USING (n)

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.decode import payment_label, rate_label
@@ -257,7 +257,8 @@ def trips_clean_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _dimension_job(spark: SparkSession, root: str, dim: Dimension) -> DataFrame:
-    return build_dimension(clean_trips(_raw(spark, root)), dim)
+    """Members straight from the delivered rows: copies of a trip add no member, so only the key columns are read."""
+    return build_dimension(_raw(spark, root), dim)
 
 
 def datetime_dim_job(spark: SparkSession, root: str) -> DataFrame:
@@ -267,7 +268,7 @@ def datetime_dim_job(spark: SparkSession, root: str) -> DataFrame:
 
 def datetime_dim_per_trip_job(spark: SparkSession, root: str) -> DataFrame:
     """Datetime dimension with one member per distinct trip."""
-    return _dimension_job(spark, root, DATETIME_DIM_PER_TRIP)
+    return build_dimension(clean_trips(_raw(spark, root)), DATETIME_DIM_PER_TRIP)
 
 
 def passenger_count_dim_job(spark: SparkSession, root: str) -> DataFrame:
@@ -327,14 +328,15 @@ def relationship_audit_job(spark: SparkSession, root: str) -> DataFrame:
     return audit(natural, "natural").unionByName(audit(positional, "positional"))
 
 
-def preview(trips: DataFrame, n: int = 20) -> DataFrame:
-    """The first ``n`` cleaned trips in ``trip_id`` order."""
-    return trips.where(F.col("trip_id") < n)
+def preview(raw: DataFrame, n: int = 20) -> DataFrame:
+    """The first ``n`` distinct trips in ``trip_id`` order; each task passes on ``n`` rows at most."""
+    first = distinct_trips(raw).orderBy(*TRIP_COLUMNS).limit(n)
+    return first.withColumn("trip_id", (F.row_number().over(Window.orderBy(*TRIP_COLUMNS)) - 1).cast("long"))
 
 
 def preview_limit_job(spark: SparkSession, root: str) -> DataFrame:
     """Repeatable preview: trips with trip_id 0 to 19."""
-    return preview(clean_trips(_raw(spark, root)))
+    return preview(_raw(spark, root))
 
 
 def tbl_analytics_job(spark: SparkSession, root: str) -> DataFrame:
