@@ -9,6 +9,8 @@ them under the session's staging folder.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +22,7 @@ from starmart.operators.star import build_dimension
 from starmart.plans import reports, taxi
 from starmart.schema import PICKUP, TRIP_COLUMNS
 from starmart.session import materialize, staging_path
-from starmart.sources.catalog import register_external, scan_table, store_table
+from starmart.sources.catalog import register_external, store_table
 from starmart.sources.csv import (
     EXACT_CSV,
     land_files,
@@ -64,27 +66,36 @@ def star_tables_publish(raw: DataFrame, out_root: str, db: str = DEFAULT_DB) ->
 
 
 def run_star_pipeline(trip_rows: DataFrame, out_root: str, db: str = DEFAULT_DB, fmt: str = "parquet") -> DataFrame:
-    """Build, store, register, audit and reconcile the star, then store ``db.tbl_analytics``.
+    """Build, store, audit and reconcile the star and the wide table, then register all nine.
 
-    ``trip_rows`` holds the 19 trip columns (extra columns are ignored).
-    Publishing stops with ``PublishBlocked`` if any key fails the audit or
-    the wide table does not hold exactly the cleaned trips.
+    ``trip_rows`` holds the 19 trip columns (extra columns are ignored). Each run
+    writes to a new folder under ``out_root`` and checks what it has stored. It stops
+    with ``PublishBlocked`` if any key fails the audit or the wide table does not hold
+    exactly the cleaned trips; the tables registered before then stay as they are.
     """
     spark = trip_rows.sparkSession
+    run_root = f"{out_root.rstrip('/')}/run-{uuid.uuid4().hex}"
     star = taxi.build_star(trip_rows.select(*TRIP_COLUMNS))
-    stored = publish_tables(spark, star.tables(), out_root, db, fmt)
-    dims = {d.table: (d, stored[d.table]) for d in taxi.DIMENSIONS}
-    published = taxi.Star(star.trips, dims, stored["fact_table"])
-    problems = taxi.audit(published, "natural").where(
-        (F.col("null_keys") + F.col("orphan_keys") + F.col("duplicate_keys")) > 0
-    )
-    if problems.limit(1).count():
-        raise PublishBlocked("fact-to-dimension audit failed; tbl_analytics not published")
-    wide = taxi.analytics_from(published)
-    check = reports.star_reconciliation(star.trips, wide)
+
+    def stored(name: str, df: DataFrame) -> DataFrame:
+        write_table(df, f"{run_root}/{name}", fmt=fmt)
+        if fmt == "csv":
+            return read_stored_csv(spark, f"{run_root}/{name}", df.schema)
+        return spark.read.format(fmt).schema(df.schema).load(f"{run_root}/{name}")
+
+    tables = {name: stored(name, df) for name, df in star.tables().items()}
+    dims = {d.table: (d, tables[d.table]) for d in taxi.DIMENSIONS}
+    checked = taxi.Star(star.trips, dims, tables["fact_table"])
+    problems = taxi.audit(checked, "natural").where("null_keys + orphan_keys + duplicate_keys > 0")
+    if not problems.isEmpty():
+        raise PublishBlocked("fact-to-dimension audit failed; nothing published")
+    tables["tbl_analytics"] = stored("tbl_analytics", taxi.analytics_from(checked))
+    check = reports.star_reconciliation(star.trips, tables["tbl_analytics"])
     if not check.select("matches").first()[0]:
-        raise PublishBlocked("analytics table does not reconcile with the cleaned trips")
-    return store_table(wide, f"{db}.tbl_analytics", f"{out_root.rstrip('/')}/tbl_analytics")
+        raise PublishBlocked("analytics table does not reconcile with the cleaned trips; nothing published")
+    options = dict(EXACT_CSV) if fmt == "csv" else None
+    published = {n: register_external(spark, db, n, f"{run_root}/{n}", df.schema, fmt, options) for n, df in tables.items()}
+    return published["tbl_analytics"]
 
 
 def report_summary(analytics: DataFrame) -> DataFrame:
