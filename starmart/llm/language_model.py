@@ -41,7 +41,7 @@ CONTEXT = 2
 
 #: Noise tokens that each batch of tokens is told from.
 NOISE = 32
-BATCH = 1024
+BATCH = 2048
 
 #: Tokens that the common start of all tasks is trained on, roughly at most, and how often.
 START_TOKENS, START_PASSES = 2_000_000, 2
@@ -142,6 +142,13 @@ def vocabulary(counts: DataFrame) -> Vocabulary:
     )
 
 
+def sum_by_id(ids: np.ndarray, rows: np.ndarray, size: int) -> np.ndarray:
+    """The sum of the rows of each id, as a table of ``size`` rows."""
+    width = rows.shape[1]
+    cells = (ids[:, None].astype(np.int64) * width + np.arange(width)).ravel()
+    return np.bincount(cells, rows.ravel(), size * width).reshape(size, width).astype(np.float32)
+
+
 @dataclass
 class LogBilinear:
     """Parameters: candidate biases and vectors, context vectors, position weights."""
@@ -171,20 +178,23 @@ class LogBilinear:
     def learn(self, before: np.ndarray, token: np.ndarray, unigram: np.ndarray, random: np.random.Generator, rate: float = 0.3) -> None:
         """One step of noise-contrastive estimation on a batch; ``before`` holds the context tokens by position."""
         noise = np.searchsorted(np.cumsum(unigram, dtype=float), random.random(NOISE) * 0.999999)
-        vectors = self.context[before]
-        predicted = (vectors * self.position[:, None]).sum(0)
-        known = self.target[token]
-        logit = lambda score, ids: score + self.bias[ids] - np.log(NOISE * unigram[ids])
-        true = 1 / (1 + np.exp(np.clip(logit((predicted * known).sum(1), token), -30, 30)))
-        false = -1 / (1 + np.exp(-np.clip(logit(predicted @ self.target[noise].T, noise), -30, 30)))
-        pull = true[:, None] * known + false @ self.target[noise]
-        sums = [np.zeros_like(x) for x in (self.bias, self.target, self.context, self.position)]
-        sums[0] += np.bincount(token, true, len(unigram)) + np.bincount(noise, false.sum(0), len(unigram))
-        np.add.at(sums[1], token, true[:, None] * predicted)
-        np.add.at(sums[1], noise, false.T @ predicted)
-        for place in range(CONTEXT):
-            np.add.at(sums[2], before[place], pull * self.position[place])
-            sums[3][place] = (pull * vectors[place]).sum(0)
+        weighted = self.context * self.position[:, None]
+        predicted = sum(weighted[place][before[place]] for place in range(CONTEXT))
+        known, others = self.target[token], self.target[noise]
+        offset = self.bias - np.log(NOISE * unigram)
+        true = 1 / (1 + np.exp(np.clip((predicted * known).sum(1) + offset[token], -30, 30)))
+        false = -1 / (1 + np.exp(-np.clip(predicted @ others.T + offset[noise], -30, 30)))
+        pull = true[:, None] * known + false @ others
+        size = len(unigram)
+        by_target = sum_by_id(token, true[:, None] * predicted, size)
+        np.add.at(by_target, noise, false.T @ predicted)
+        by_context = np.stack([sum_by_id(before[place], pull, size) for place in range(CONTEXT)])
+        sums = [
+            np.bincount(token, true, size) + np.bincount(noise, false.sum(0), size),
+            by_target,
+            (by_context * self.position[:, None]).sum(0),
+            (by_context * self.context).sum(1),
+        ]
         self.squares = self.squares or [np.full_like(x, 1.0) for x in sums]
         for values, step, square in zip((self.bias, self.target, self.context, self.position), sums, self.squares, strict=True):
             square += step * step
