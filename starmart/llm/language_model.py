@@ -41,7 +41,7 @@ CONTEXT = 2
 
 #: Noise tokens that each batch of tokens is told from.
 NOISE = 32
-BATCH = 2048
+BATCH = 1024
 
 #: Tokens that the common start of all tasks is trained on, roughly at most, and how often.
 START_TOKENS, START_PASSES = 2_000_000, 2
