@@ -10,7 +10,7 @@ from pathlib import Path
 
 import duckdb
 
-TABLES = ["trip_records", "trip_csv_lines", "landed_files", "load_log"]
+TABLES = ["trip_records", "trip_csv_lines", "landed_files", "load_log", "zones", "vendor_attributes"]
 
 DUCK_TO_SPARK = {
     "BIGINT": "bigint",

@@ -3,7 +3,7 @@
 import pytest
 
 import starmart.plans.sql as reference
-from starmart.plans import loads, pipeline, quality, reports, taxi
+from starmart.plans import fleet, loads, pipeline, quality, reports, taxi, zones
 from tests.compare import compare, data_root
 
 JOBS = {
@@ -66,6 +66,10 @@ JOBS = {
     "load_run_summary": loads.load_run_summary_job,
     "trip_load_resume": loads.trip_load_resume_job,
     "duplicate_delivery_report": loads.duplicate_delivery_report_job,
+    "trip_revenue_by_zone": zones.trip_revenue_by_zone_job,
+    "peak_trips_under_way": fleet.peak_trips_under_way_job,
+    "publish_lag_by_week": fleet.publish_lag_by_week_job,
+    "fact_scd_vendor": fleet.fact_scd_vendor_job,
 }
 
 SQL = reference.reference_sql()
