@@ -1,10 +1,12 @@
 """Documents that contain benchmark questions, also with other numbers, names or units.
 
-Texts become templates: numbers, units after a number and capitalised words inside a
-sentence are replaced by typed placeholders. Windows of eight template tokens are hashed
-and joined to those of the benchmark. Where a run of windows lines up with an item, the
-values behind the placeholders must fit it one to one: the same value wherever the item
-repeats one. That tells a question with new parameters from text that merely has its form.
+Texts become templates: numbers and units after a number are replaced by typed placeholders.
+Windows of eight template tokens are hashed and joined to those of the benchmark. Windows
+with names, which are capitalised words inside a sentence, are hashed a second time with
+placeholders for these: so other names are found, and copies in capitals as well. Where a
+run of windows lines up with an item, the values behind the placeholders must fit it one to
+one: the same value wherever the item repeats one. That tells a question with new parameters
+from text that merely has its form.
 
 A bitmap of fixed size, made from the benchmark's windows, keeps all other windows of the
 documents inside their task, so the join sees little more than true matches however large
@@ -14,6 +16,7 @@ either side is.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm.text import LOWER, Memo, id_and_text, map_texts
+from starmart.llm.text import Memo, id_and_text, map_texts
 from starmart.sources.tables import read_table
 
 #: Tokens in a window, and how many of them must be plain words.
@@ -43,76 +46,156 @@ NUMBER = re.compile(rb"[-+$\x24]?\d[\d.,:/]*[a-z%]{0,3}")
 MARKS = b".,;:!?\"'()[]{}<>*#|"
 _IS_NUMBER, _IS_UNIT, _IS_CAPITAL, _ENDS = 1, 2, 4, 8
 _NUMBER, _UNIT, _NAME = (np.uint64(xxhash.xxh64_intdigest(x)) for x in (b"<number>", b"<unit>", b"<name>"))
+_WHOLE = np.uint64(xxhash.xxh64_intdigest(b"<whole text>"))
 _POWERS = np.array([pow(0x9E3779B97F4A7C15, k, 1 << 64) for k in range(WINDOW)], np.uint64)
 
 
 def _token(word: bytes) -> int:
-    """A 60-bit hash of a word without its marks, and four flags."""
-    core = word.strip(MARKS)
-    low = core.translate(LOWER)
+    """A 60-bit hash of a word without its marks and in lower case, and four flags."""
+    core = word.strip(MARKS).decode("utf-8", "surrogateescape")
+    low = core.casefold().encode("utf-8", "surrogateescape")
     flags = _IS_NUMBER * bool(NUMBER.fullmatch(low)) | _IS_UNIT * (low in UNITS) | _ENDS * (word[-1] in b".!?")
-    flags |= _IS_CAPITAL * core.decode("utf-8", "replace")[:1].isupper()
+    flags |= _IS_CAPITAL * core[:1].isupper()
     return (xxhash.xxh64_intdigest(low) & ~15) | flags
 
 
-def template(text: bytes, memo: Memo) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Template tokens, the words behind them, and which tokens are placeholders."""
+_EMPTY = np.uint64(xxhash.xxh64_intdigest(b"") >> 4)
+
+
+def template(text: bytes, memo: Memo) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The words' hashes, the same with numbers and units replaced, which words those are, and which are names."""
     words = text.replace(b"\n", b"\n. ").split()
     packed = np.fromiter(map(memo.__getitem__, words), np.uint64, len(words))
     flags, values = packed & np.uint64(15), packed >> np.uint64(4)
     real = values != _EMPTY  # words made of marks only end a sentence but are no tokens
-    starts = np.append(True, (flags[:-1] & _ENDS) != 0)[real]
+    starts = np.append(True, (flags & _ENDS) != 0)[:-1][real]
     flags, values = flags[real], values[real]
     number = (flags & _IS_NUMBER) != 0
-    unit = ((flags & _IS_UNIT) != 0) & np.append(False, number[:-1])[: len(number)]
+    unit = ((flags & _IS_UNIT) != 0) & np.append(False, number)[:-1]
     name = ((flags & _IS_CAPITAL) != 0) & ~starts & ~number & ~unit
-    return np.select([number, unit, name], [_NUMBER, _UNIT, _NAME], values), values, number | unit | name
+    return values, np.select([number, unit], [_NUMBER, _UNIT], values), number | unit, name
 
 
-_EMPTY = np.uint64(xxhash.xxh64_intdigest(b"") >> 4)
+def _hashes(tokens: np.ndarray, length: int) -> np.ndarray:
+    """Hashes of all runs of ``length`` tokens, put together from runs of 1, 2, 4 and 8."""
+    count = len(tokens) - length + 1
+    total, run, size, start = np.zeros(count, np.uint64), tokens, 1, 0
+    while start < length:
+        if length & size:
+            total += run[start : start + count] * _POWERS[start]
+            start += size
+        if start < length:
+            run = run[:-size] + run[size:] * _POWERS[size]
+            size *= 2
+    return total
+
+
+def _marked(marks: np.ndarray, length: int) -> np.ndarray:
+    """How many of each ``length`` neighbours are marked."""
+    sums = np.append(0, np.cumsum(marks))
+    return sums[length:] - sums[:-length]
+
 
+def windows(words: tuple[np.ndarray, ...], length: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Where windows start and their hashes: first with names as words, then with placeholders for them."""
+    values, tokens, counted, names = words
+    plain, named = length - _marked(counted, length), _marked(names, length)
+    at = np.flatnonzero(plain >= PLAIN)
+    yield at, _hashes(tokens, length)[at]
+    at = np.flatnonzero((named > 0) & (plain - named >= PLAIN))
+    if len(at):
+        yield at, _hashes(np.where(names, _NAME, tokens), length)[at]
 
-def windows(tokens: np.ndarray, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where windows with enough plain words start, and their hashes; a shorter text is one window."""
-    if len(tokens) < WINDOW:
-        tokens, slots = np.pad(tokens, (0, WINDOW - len(tokens))), np.pad(slots, (0, WINDOW - len(slots)), constant_values=True)
-        enough = 1
-    else:
-        enough = PLAIN
-    count = len(tokens) - WINDOW + 1
-    hashes = np.zeros(count, np.uint64)
-    for k in range(WINDOW):
-        hashes += tokens[k : k + count] * _POWERS[k]
-    plain = np.concatenate([[0], np.cumsum(~slots)])
-    at = np.flatnonzero(plain[WINDOW:] - plain[:-WINDOW] >= enough)
-    return at, hashes[at]
 
+def whole_text(words: tuple[np.ndarray, ...]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """A text too short for a window as a single one that only texts of the same length can equal."""
+    values, tokens, counted, names = words
+    if 0 < len(values) < WINDOW and not (counted | names).all():
+        yield np.zeros(1, np.int64), _hashes(np.where(names, _NAME, tokens), len(values)) ^ _WHOLE
 
-def template_windows(docs: DataFrame, id_column: str, text_column: str, bitmap: np.ndarray | None = None) -> DataFrame:
-    """(id, ``at``, ``key``, ``slots``, ``windows``): windows of each text, those in the bitmap if one is given.
 
-    ``slots`` holds the hashes behind the placeholders in order; ``windows`` counts those of the text.
+def benchmark_windows(benchmark: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    """The windows of each item: (``item``, ``item_at``, ``key``, ``slots``, ``free``, ``total``, ``free_total``).
+
+    ``slots`` holds the hashes of the words behind placeholders and 0 for the others.
+    ``free`` tells the windows that can be found with other values for all of them;
+    ``total`` and ``free_total`` count the item's windows.
     """
+
+    def batch(ids, texts):
+        memo, found = Memo(_token), []
+        for number, text in zip(ids, texts, strict=True):
+            words = template(text, memo)
+            values, _, counted, names = words
+            length = min(len(values), WINDOW)
+            if not length:
+                continue
+            kinds = [*whole_text(words)] if length < WINDOW else [*windows(words, length)]
+            slots = np.where(counted | names, values, np.uint64(0)).view(np.int64)
+            free = (length - _marked(counted | names, length) >= PLAIN) | (length < WINDOW)
+            total = len({a for at, _ in kinds for a in at.tolist()})
+            for at, keys in kinds:
+                for a, key in zip(at.tolist(), keys.view(np.int64).tolist(), strict=True):
+                    found.append((number, a, key, slots[a : a + length].tolist(), bool(free[a]), total, int(free.sum())))
+        yield _batch(found, ITEM_WINDOWS)
+
+    return map_texts(id_and_text(benchmark, id_column, text_column), batch, _ddl(ITEM_WINDOWS))
+
+
+def document_windows(docs: DataFrame, id_column: str, text_column: str, bitmap: np.ndarray) -> DataFrame:
+    """The windows of each document that are in the bitmap: (``id``, ``at``, ``key``, ``words``), the last as hashes."""
     shared = docs.sparkSession.sparkContext.broadcast(bitmap)
 
     def batch(ids, texts):
-        memo, bits = Memo(_token), shared.value
-        found = []
+        memo, bits, found = Memo(_token), shared.value, []
         for number, text in zip(ids, texts, strict=True):
-            tokens, values, slots = template(text, memo) if text.strip() else (np.zeros(0, np.uint64), np.zeros(0, np.uint64), np.zeros(0, bool))
-            at, keys = windows(tokens, slots)
-            total = len(at)
-            if bits is not None:
+            words = template(text, memo)
+            values = words[0].view(np.int64)
+            kinds = [(len(values), *kind) for kind in whole_text(words)]
+            kinds += [(WINDOW, *kind) for kind in windows(words, WINDOW)] if len(values) >= WINDOW else []
+            for length, at, keys in kinds:
                 place = keys >> np.uint64(64 - BITMAP_BITS)
                 hit = (bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1
-                at, keys = at[hit], keys[hit]
-            for a, key in zip(at.tolist(), keys.view(np.int64).tolist(), strict=True):
-                inside = slice(a, a + WINDOW)
-                found.append((number, a, key, values[inside][slots[inside]].view(np.int64).tolist(), total))
-        kinds = {"id": pa.int64(), "at": pa.int64(), "key": pa.int64(), "slots": pa.list_(pa.int64()), "windows": pa.int64()}
-        yield pa.RecordBatch.from_pydict({name: pa.array([f[i] for f in found], kind) for i, (name, kind) in enumerate(kinds.items())})
+                for a, key in zip(at[hit].tolist(), keys[hit].view(np.int64).tolist(), strict=True):
+                    found.append((number, a, key, values[a : a + length].tolist()))
+        yield _batch(found, FOUND_WINDOWS)
+
+    return map_texts(id_and_text(docs, id_column, text_column), batch, _ddl(FOUND_WINDOWS))
+
 
-    return map_texts(id_and_text(docs, id_column, text_column), batch, "id long, at long, key long, slots array<long>, windows long")
+_LONG, _LONGS = pa.int64(), pa.list_(pa.int64())
+ITEM_WINDOWS = {"item": _LONG, "item_at": _LONG, "key": _LONG, "slots": _LONGS, "free": pa.bool_(), "total": _LONG, "free_total": _LONG}
+FOUND_WINDOWS = {"id": _LONG, "at": _LONG, "key": _LONG, "words": _LONGS}
+FITTING = {"id": _LONG, "item": _LONG, "total": _LONG, "free_total": _LONG, "held": _LONGS, "free_held": _LONGS, "changed": pa.bool_()}
+
+
+def _ddl(kinds: dict[str, pa.DataType]) -> str:
+    names = {_LONG: "long", _LONGS: "array<long>", pa.bool_(): "boolean"}
+    return ", ".join(f"{name} {names[kind]}" for name, kind in kinds.items())
+
+
+def _batch(rows: list[tuple], kinds: dict[str, pa.DataType]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pydict({name: pa.array([r[i] for r in rows], kind) for i, (name, kind) in enumerate(kinds.items())})
+
+
+def fitting(run: list[dict]) -> list[dict]:
+    """The windows of a run if its words stand one to one for those behind the item's placeholders."""
+    pairs = {(slot, word) for w in run for slot, word in zip(w["slots"], w["words"], strict=True) if slot}
+    return run if len({slot for slot, _ in pairs}) == len({word for _, word in pairs}) == len(pairs) else []
+
+
+def _changed(window: dict) -> bool:
+    return any(slot and slot != word for slot, word in zip(window["slots"], window["words"], strict=True))
+
+
+def _fitting_runs(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for part in parts:
+        rows = []
+        for r in part.to_pylist():
+            kept = fitting(r["run"])
+            held, free = {w["item_at"] for w in kept}, {w["item_at"] for w in kept if w["free"]}
+            rows.append((r["id"], r["item"], r["total"], r["free_total"], [*held], [*free], any(map(_changed, kept))))
+        yield _batch(rows, FITTING)
 
 
 def key_bitmap(keyed: DataFrame) -> np.ndarray:
@@ -130,32 +213,31 @@ def benchmark_leaks(
 ) -> DataFrame:
     """Pairs of a document and a benchmark item it contains.
 
-    Returns the two ids, ``coverage`` (share of the item's windows found in runs that fit)
-    and ``changed`` (whether any placeholder holds another value than in the item). Items
+    Returns the two ids, ``coverage`` (share of the item's windows found in runs that fit, or
+    of those that can be found with other values if that is more) and ``changed`` (whether
+    any placeholder holds another value than in the item). Items
     of fewer than eight words match only documents that consist of them. Null and empty
     texts match nothing; of rows that repeat an id the windows count together.
     """
-    items = template_windows(benchmark, item_column, text_column).select(
-        F.col("id").alias("item"), F.col("at").alias("item_at"), "key", F.col("slots").alias("item_slots"), F.col("windows").alias("item_windows")
-    )
-    found = template_windows(docs, id_column, text_column, key_bitmap(items)).drop("windows")
-    pairs = F.arrays_zip("item_slots", "slots")
+    items = benchmark_windows(benchmark, item_column, text_column)
+    found = document_windows(docs, id_column, text_column, key_bitmap(items))
     runs = (
         found.join(items, "key")
         .groupBy("id", "item", (F.col("at") - F.col("item_at")).alias("shift"))
         .agg(
-            F.countDistinct("item_at").alias("held"),
-            F.max("item_windows").alias("item_windows"),
-            F.array_distinct(F.flatten(F.collect_set(pairs))).alias("pairs"),
+            F.max("total").alias("total"),
+            F.max("free_total").alias("free_total"),
+            F.collect_set(F.struct("item_at", "free", "slots", "words")).alias("run"),
         )
     )
-    one_sided = lambda side: F.size(F.array_distinct(F.transform("pairs", lambda p: p[side]))) == F.size("pairs")
-    fitting = runs.where(one_sided("item_slots") & one_sided("slots"))
-    coverage = F.least(F.lit(1.0), F.sum("held") / F.max("item_windows"))
-    changed = F.max(F.exists("pairs", lambda p: p["item_slots"] != p["slots"]))
+    share = lambda held, total: F.size(F.array_distinct(F.flatten(F.collect_set(held)))) / F.nullif(F.max(total), F.lit(0))
     return (
-        fitting.groupBy("id", "item")
-        .agg(coverage.alias("coverage"), changed.alias("changed"))
+        runs.mapInArrow(_fitting_runs, _ddl(FITTING))
+        .groupBy("id", "item")
+        .agg(
+            F.least(F.lit(1.0), F.greatest(share("held", "total"), share("free_held", "free_total"))).alias("coverage"),
+            F.max("changed").alias("changed"),
+        )
         .where(F.col("coverage") >= covered)
         .select(F.col("id").alias(id_column), F.col("item").alias(item_column), "coverage", "changed")
     )

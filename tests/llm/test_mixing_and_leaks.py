@@ -59,6 +59,17 @@ def test_questions_are_found_with_other_numbers_but_not_with_values_that_contrad
     assert {(r.doc_id, r.item_id, r.changed) for r in found} == {(1, 10, False), (2, 10, True)}
 
 
+def leaks(spark, docs, items):
+    frame = lambda texts, name: spark.createDataFrame(list(enumerate(texts)), f"{name} long, text string")
+    return {(r.doc_id, r.item_id, r.changed) for r in benchmark_leaks(frame(docs, "doc_id"), frame(items, "item_id")).collect()}
+
+
+def test_copies_in_capitals_are_found(spark):
+    # the question is made up for this test
+    item = "Wie viele Äpfel trägt der Baum, den Jana im Frühling neben das Haus gepflanzt hat, nach 12 Jahren?"
+    assert leaks(spark, [item.upper(), item.upper().replace("12", "15"), item.title()], [item]) == {(0, 0, False), (1, 0, True), (2, 0, False)}
+
+
 def test_replies_are_linked_and_quotations_removed(spark):
     # all messages are made up for this test
     rows = [
