@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from starmart.llm.text import Memo, id_and_text, map_texts
 from starmart.sources.tables import read_table
 
-#: Tokens in a window, and how many of them must be plain words.
+#: Tokens in a window, and how many of them must be plain words for the others to be replaced.
 WINDOW, PLAIN = 8, 4
 
 #: Share of an item's windows that a document must hold.
@@ -97,11 +97,17 @@ def _marked(marks: np.ndarray, length: int) -> np.ndarray:
 
 
 def windows(words: tuple[np.ndarray, ...], length: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Where windows start and their hashes: first with names as words, then with placeholders for them."""
+    """Where windows start and their hashes: first with names as words, then with placeholders for them.
+
+    Windows with few words besides numbers keep their numbers, and those with few plain words their names.
+    """
     values, tokens, counted, names = words
     plain, named = length - _marked(counted, length), _marked(names, length)
-    at = np.flatnonzero(plain >= PLAIN)
-    yield at, _hashes(tokens, length)[at]
+    keys = _hashes(tokens, length)
+    poor = (plain < PLAIN) & (plain < length)
+    if poor.any():
+        keys[poor] = _hashes(values, length)[poor]
+    yield np.arange(len(keys)), keys
     at = np.flatnonzero((named > 0) & (plain - named >= PLAIN))
     if len(at):
         yield at, _hashes(np.where(names, _NAME, tokens), length)[at]
@@ -130,20 +136,22 @@ def benchmark_windows(benchmark: DataFrame, id_column: str, text_column: str) ->
             length = min(len(values), WINDOW)
             if not length:
                 continue
-            kinds = [*whole_text(words)] if length < WINDOW else [*windows(words, length)]
+            kinds = [*windows(words, length), *whole_text(words)]
             slots = np.where(counted | names, values, np.uint64(0)).view(np.int64)
             free = (length - _marked(counted | names, length) >= PLAIN) | (length < WINDOW)
-            total = len({a for at, _ in kinds for a in at.tolist()})
             for at, keys in kinds:
                 for a, key in zip(at.tolist(), keys.view(np.int64).tolist(), strict=True):
-                    found.append((number, a, key, slots[a : a + length].tolist(), bool(free[a]), total, int(free.sum())))
+                    found.append((number, a, key, slots[a : a + length].tolist(), bool(free[a]), len(free), int(free.sum())))
         yield _batch(found, ITEM_WINDOWS)
 
     return map_texts(id_and_text(benchmark, id_column, text_column), batch, _ddl(ITEM_WINDOWS))
 
 
-def document_windows(docs: DataFrame, id_column: str, text_column: str, bitmap: np.ndarray) -> DataFrame:
-    """The windows of each document that are in the bitmap: (``id``, ``at``, ``key``, ``words``), the last as hashes."""
+def document_windows(docs: DataFrame, id_column: str, text_column: str, bitmap: np.ndarray, lengths: list[int]) -> DataFrame:
+    """The windows of the given lengths that are in the bitmap: (``id``, ``at``, ``key``, ``words``), the last as hashes.
+
+    Of those shorter than usual, which are an item's only one, a document gives each wording once.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(bitmap)
 
     def batch(ids, texts):
@@ -152,11 +160,16 @@ def document_windows(docs: DataFrame, id_column: str, text_column: str, bitmap:
             words = template(text, memo)
             values = words[0].view(np.int64)
             kinds = [(len(values), *kind) for kind in whole_text(words)]
-            kinds += [(WINDOW, *kind) for kind in windows(words, WINDOW)] if len(values) >= WINDOW else []
+            kinds += [(length, *kind) for length in lengths if length <= len(values) for kind in windows(words, length)]
             for length, at, keys in kinds:
                 place = keys >> np.uint64(64 - BITMAP_BITS)
                 hit = (bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1
-                for a, key in zip(at[hit].tolist(), keys[hit].view(np.int64).tolist(), strict=True):
+                at, keys = at[hit], keys[hit]
+                if length < WINDOW and len(at):
+                    wording = np.column_stack([keys.view(np.int64), np.lib.stride_tricks.sliding_window_view(values, length)[at]])
+                    first = np.unique(wording, axis=0, return_index=True)[1]
+                    at, keys = at[first], keys[first]
+                for a, key in zip(at.tolist(), keys.view(np.int64).tolist(), strict=True):
                     found.append((number, a, key, values[a : a + length].tolist()))
         yield _batch(found, FOUND_WINDOWS)
 
@@ -198,14 +211,15 @@ def _fitting_runs(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _batch(rows, FITTING)
 
 
-def key_bitmap(keyed: DataFrame) -> np.ndarray:
-    """A bitmap of the top bits of all keys; Spark combines them into at most 2^18 words of 64 bits."""
+def key_bitmap(keyed: DataFrame) -> tuple[np.ndarray, list[int]]:
+    """A bitmap of the top bits of all keys, which Spark combines into at most 2^18 words of 64 bits, and the windows' lengths."""
     place = F.shiftrightunsigned("key", 64 - BITMAP_BITS)
     one = F.expr(f"shiftleft(1L, cast(shiftrightunsigned(key, {64 - BITMAP_BITS}) % 64 as int))")
-    found = keyed.groupBy(F.floor(place / 64).alias("word")).agg(F.bit_or(one).alias("bits")).toArrow()
+    found = keyed.groupBy(F.floor(place / 64).alias("word")).agg(F.bit_or(one).alias("bits"), F.bit_or(F.expr("shiftleft(1, size(slots))")).alias("lengths")).toArrow()
     words = np.zeros(1 << (BITMAP_BITS - 6), np.int64)
     words[found.column("word").to_numpy()] = found.column("bits").to_numpy()
-    return words.view(np.uint8)
+    lengths = np.bitwise_or.reduce(found.column("lengths").to_numpy(), initial=0)
+    return words.view(np.uint8), [n for n in range(1, WINDOW + 1) if lengths >> n & 1]
 
 
 def benchmark_leaks(
@@ -215,12 +229,13 @@ def benchmark_leaks(
 
     Returns the two ids, ``coverage`` (share of the item's windows found in runs that fit, or
     of those that can be found with other values if that is more) and ``changed`` (whether
-    any placeholder holds another value than in the item). Items
-    of fewer than eight words match only documents that consist of them. Null and empty
+    any placeholder holds another value than in the item). An item
+    of fewer than eight words is found anywhere in a document, with other values only if it
+    has four plain words or is all that the document holds. Null and empty
     texts match nothing; of rows that repeat an id the windows count together.
     """
     items = benchmark_windows(benchmark, item_column, text_column)
-    found = document_windows(docs, id_column, text_column, key_bitmap(items))
+    found = document_windows(docs, id_column, text_column, *key_bitmap(items))
     runs = (
         found.join(items, "key")
         .groupBy("id", "item", (F.col("at") - F.col("item_at")).alias("shift"))

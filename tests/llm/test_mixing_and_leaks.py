@@ -70,6 +70,13 @@ def test_copies_in_capitals_are_found(spark):
     assert leaks(spark, [item.upper(), item.upper().replace("12", "15"), item.title()], [item]) == {(0, 0, False), (1, 0, True), (2, 0, False)}
 
 
+def test_short_items_and_those_of_names_and_numbers_are_found_inside_documents(spark):
+    # all questions are made up for this test
+    items = ["What is the capital of France?", "Did Marie Curie, Albert Einstein or Niels Bohr win in 1921?", "Add 3, 5, 7, 11, 13, 17, 19 and 23.", "Who is Ada?"]
+    docs = ["Some words first. " + item + " More words follow." for item in items] + ["They ask: what is the capital of Spain? Nobody knows.", "Who is Bob?", "Ask who is Bob?"]
+    assert leaks(spark, docs, items) == {(0, 0, False), (1, 1, False), (2, 2, False), (3, 3, False), (4, 0, True), (5, 3, True)}
+
+
 def test_replies_are_linked_and_quotations_removed(spark):
     # all messages are made up for this test
     rows = [
