@@ -4,8 +4,8 @@ Texts become templates: numbers and units after a number are replaced by typed p
 Windows of eight template tokens are hashed and joined to those of the benchmark. Windows
 with names, which are capitalised words inside a sentence, are hashed a second time with
 placeholders for these: so other names are found, and copies in capitals as well. Where a
-run of windows lines up with an item, the values behind the placeholders must fit it one to
-one: the same value wherever the item repeats one. That tells a question with new parameters
+run of windows lines up with an item, equal values of the item must have become equal ones;
+windows that contradict the others are left out. That tells a question with new parameters
 from text that merely has its form.
 
 A bitmap of fixed size, made from the benchmark's windows, keeps all other windows of the
@@ -16,6 +16,7 @@ either side is.
 from __future__ import annotations
 
 import re
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -191,16 +192,31 @@ def _batch(rows: list[tuple], kinds: dict[str, pa.DataType]) -> pa.RecordBatch:
     return pa.RecordBatch.from_pydict({name: pa.array([r[i] for r in rows], kind) for i, (name, kind) in enumerate(kinds.items())})
 
 
-def fitting(run: list[dict]) -> list[dict]:
-    """The windows of a run if its words stand one to one for those behind the item's placeholders."""
-    pairs = {(slot, word) for w in run for slot, word in zip(w["slots"], w["words"], strict=True) if slot}
-    return run if len({slot for slot, _ in pairs}) == len({word for _, word in pairs}) == len(pairs) else []
-
-
 def _changed(window: dict) -> bool:
     return any(slot and slot != word for slot, word in zip(window["slots"], window["words"], strict=True))
 
 
+def fitting(run: list[dict]) -> list[dict]:
+    """The windows of a run without those that contradict it.
+
+    A value of the item stands for the word that most of its places in the run hold. Windows
+    with other words are left out, but those that repeat the item's own values always count.
+    """
+    if not any(map(_changed, run)):
+        return run
+    places = defaultdict(set)
+    for w in run:
+        for k, (slot, word) in enumerate(zip(w["slots"], w["words"], strict=True)):
+            if slot:
+                places[slot].add((w["item_at"] + k, word))
+    usual = {}
+    for slot, held in places.items():
+        word, times = Counter(word for _, word in held).most_common(1)[0]
+        usual[slot] = word if 2 * times > len(held) else None
+    fits = lambda w: all(not slot or usual[slot] == word for slot, word in zip(w["slots"], w["words"], strict=True))
+    return [w for w in run if not _changed(w) or fits(w)]
+
+
 def _fitting_runs(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in parts:
         rows = []
@@ -227,7 +243,7 @@ def benchmark_leaks(
 ) -> DataFrame:
     """Pairs of a document and a benchmark item it contains.
 
-    Returns the two ids, ``coverage`` (share of the item's windows found in runs that fit, or
+    Returns the two ids, ``coverage`` (share of the item's windows found in it, or
     of those that can be found with other values if that is more) and ``changed`` (whether
     any placeholder holds another value than in the item). An item
     of fewer than eight words is found anywhere in a document, with other values only if it

@@ -77,6 +77,14 @@ def test_short_items_and_those_of_names_and_numbers_are_found_inside_documents(s
     assert leaks(spark, docs, items) == {(0, 0, False), (1, 1, False), (2, 2, False), (3, 3, False), (4, 0, True), (5, 3, True)}
 
 
+def test_values_may_become_equal_and_a_misspelt_name_costs_only_its_windows(spark):
+    # both texts are made up for this test, the misspelling too
+    boxes = "If 3 boxes and 5 bags stand in the hall, how many things do the porters carry upstairs before lunch?"
+    letter = "The letter from Harlan reached the office late, so the clerk asked Harlan to write again and sent the answer to Harlan by the next train."
+    docs = [boxes.replace("3", "4").replace("5", "4"), letter.replace("Harlan", "Harlen", 1), letter.replace("Harlan", "Jonas").replace("Jonas", "Jonsa", 1)]
+    assert leaks(spark, docs, [boxes, letter]) == {(0, 0, True), (1, 1, False), (2, 1, True)}
+
+
 def test_replies_are_linked_and_quotations_removed(spark):
     # all messages are made up for this test
     rows = [
