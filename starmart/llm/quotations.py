@@ -1,16 +1,15 @@
 """Conversations rebuilt from messages that quote what they answer.
 
 Lines that begin with ``>`` are quotations, nested as deep as they have such marks. What a
-message quotes directly is the text of the message it answers, and the level below is what
-that one quoted in turn. Both are normalised and hashed, and the pair is looked up among
-all messages' own texts and direct quotations; a text that was sent many times is thus told
-apart by what it answered. Quotations without a second level, or whose pair is not found,
-are looked up by the text alone. Everything is a DataFrame expression on the message's row.
+message quotes directly comes from the message it answers: its whole text, paragraphs or
+single lines. Each of these passages is normalised, hashed and looked up among the passages
+of earlier messages, and the message that holds most of the quoted text is the one answered.
+The next level is what that message quoted in turn. It is part of the key if both sides have it, so a text that was sent many times is told apart by what it answered.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.session import materialize
@@ -22,23 +21,61 @@ def _level(line: Column) -> Column:
     return F.length(F.regexp_replace(F.regexp_extract(line, MARKS, 0), r"\s", ""))
 
 
-def _at_level(lines: Column, level: int) -> Column:
-    """The lines quoted exactly ``level`` times, without their marks."""
-    return F.array_join(F.transform(F.filter(lines, lambda x: _level(x) == level), lambda x: F.regexp_replace(x, MARKS + r" ?", "")), "\n")
+def _lines(text: Column) -> Column:
+    """The lines without their marks, each with its level."""
+    bare = lambda line: F.regexp_replace(line, MARKS + r" ?", "")
+    return F.transform(F.split(F.coalesce(text, F.lit("")), r"\r?\n"), lambda x: F.struct(_level(x).alias("level"), bare(x).alias("line")))
+
+
+def _at_level(lines: Column, level: Column) -> Column:
+    """The text quoted exactly so many times."""
+    return F.array_join(F.transform(F.filter(lines, lambda x: x["level"] == level), lambda x: x["line"]), "\n")
 
 
 def _normal(text: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(text), r"\s+", " "))
 
 
-def _hash(*texts: Column) -> Column:
-    return F.md5(F.concat_ws("\n", *texts))
+def _passages(lines: Column, level: int) -> Column:
+    """Hashes and lengths of the whole text at a level, its paragraphs and its lines; other levels part paragraphs."""
+    text = F.array_join(F.transform(lines, lambda x: F.when(x["level"] == level, x["line"]).otherwise("")), "\n")
+    parts = F.transform(F.concat(F.array(text), F.split(text, r"\n\s*\n"), F.split(text, "\n")), _normal)
+    return F.transform(F.array_distinct(F.filter(parts, lambda x: x != "")), lambda x: F.struct(F.md5(x).alias("passage"), F.length(x).alias("length")))
+
+
+def _quoted(lines: Column) -> Column:
+    """The levels of quotations, the least deep first, each with the hash of its text."""
+    levels = F.array_sort(F.array_distinct(F.transform(F.filter(lines, lambda x: x["level"] > 0), lambda x: x["level"])))
+    return F.transform(levels, lambda k: F.struct(k.alias("level"), F.md5(_normal(_at_level(lines, k))).alias("text")))
+
+
+def _keys(messages: DataFrame, passages: str, above: int) -> DataFrame:
+    """A row per passage and with or without the next level deeper than ``above`` in its ``key``; the last ``depth`` says that no more follow."""
+    deeper = F.transform(F.slice(F.filter("quoted", lambda x: x["level"] > above), 1, 1), lambda x: x["text"])
+    key = lambda *parts: F.md5(F.concat_ws("\n", "p.passage", *parts))
+    some = F.transform(F.sequence(F.lit(0), F.size("deeper")), lambda n: key(F.slice("deeper", F.lit(1), n)))
+    each = messages.where("id is not null").select("id", "bucket", deeper.alias("deeper"), F.explode(passages).alias("p"))
+    return each.select("id", "bucket", "p", F.posexplode(F.concat(some, F.array(key("deeper", F.lit("end"))))).alias("depth", "key"))
+
+
+def latest_before(asked: DataFrame, said: DataFrame) -> DataFrame:
+    """Add ``parent`` to the asked rows: the largest smaller id that was said with the same key.
+
+    ``bucket`` grows with the id. What earlier buckets hold is found from one row for each,
+    so a key that many messages share is looked up by many tasks.
+    """
+    both = asked.withColumn("said", F.lit(None).cast(said.schema["id"].dataType)).unionByName(said.withColumn("said", F.col("id")), allowMissingColumns=True)
+    earlier = Window.partitionBy("key").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carried = both.groupBy("key", "bucket").agg(F.max("said").alias("last")).select("key", "bucket", F.max("last").over(earlier).alias("carried"))
+    within = Window.partitionBy("key", "bucket").orderBy("id", F.col("said").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1)
+    near = both.withColumn("near", F.max("said").over(within)).where("said is null")
+    return near.join(carried, ["key", "bucket"]).withColumn("parent", F.coalesce("near", "carried")).where("parent is not null")
 
 
 def rebuild_conversations(messages: DataFrame, id_column: str = "message_id", text_column: str = "text") -> DataFrame:
     """Find what each message answers and remove its quotations.
 
-    Ids must grow with time: a message answers an earlier one, the first if several are
+    Ids must grow with time: a message answers an earlier one, the latest if several are
     alike. Returns one row per input row with its other columns: ``text`` without
     quotations, ``parent_id`` (null if it answers nothing known), ``conversation_id`` (the
     id of the message that began it) and ``depth`` (answers since then), which put a
@@ -46,26 +83,31 @@ def rebuild_conversations(messages: DataFrame, id_column: str = "message_id", te
     quotation is looked up by. A null id starts a conversation of its own; rows that repeat
     an id count as one message.
     """
-    lines = F.split(F.coalesce(F.col(text_column), F.lit("")), r"\r?\n")
+    lines = _lines(F.col(text_column))
     kept = [c for c in messages.columns if c not in (id_column, text_column, "parent_id", "conversation_id", "depth")]
+    spread = F.when(F.col(id_column).isNull(), F.xxhash64(text_column))
+    split = messages.repartitionByRange(F.col(id_column), spread).select(
+        F.col(id_column).alias("id"), F.spark_partition_id().alias("bucket"), lines.alias("lines"),
+        F.struct(*[F.col(c) for c in kept] or [F.lit(None).cast("string").alias("none")]).alias("rest"),
+    )
     parsed = materialize(
-        messages.select(
-            F.col(id_column).alias("id"), F.trim(_at_level(lines, 0)).alias("own"), _normal(_at_level(lines, 1)).alias("quoted"),
-            _normal(_at_level(lines, 2)).alias("below"), F.struct(*[F.col(c) for c in kept] or [F.lit(None).cast("string").alias("none")]).alias("rest"),
+        split.select(
+            "id", "bucket", "rest", F.trim(_at_level(F.col("lines"), F.lit(0))).alias("own"),
+            _passages(F.col("lines"), 0).alias("says"), _passages(F.col("lines"), 1).alias("asks"), _quoted(F.col("lines")).alias("quoted"),
         ),
         "parsed-messages",
     )
-    own = parsed.select("id", _normal(F.col("own")).alias("said"), "quoted").where("said <> '' and id is not null")
-    by_pair = own.groupBy(_hash(F.col("said"), F.col("quoted")).alias("pair")).agg(F.min("id").alias("by_pair"))
-    by_text = own.groupBy(_hash(F.col("said")).alias("single")).agg(F.min("id").alias("by_text"))
-    asked = parsed.where("quoted <> '' and id is not null").groupBy("id").agg(F.min(F.struct("quoted", "below")).alias("q"))
-    linked = (
-        asked.select("id", _hash(F.col("q.quoted"), F.col("q.below")).alias("pair"), _hash(F.col("q.quoted")).alias("single"))
-        .join(by_pair, "pair", "left")
-        .join(by_text, "single", "left")
+    said = _keys(parsed, "says", 0).select("id", "bucket", "key")
+    asked = _keys(parsed, "asks", 1).select("id", "bucket", "key", "depth", "p.passage", "p.length")
+    parents = (
+        latest_before(asked, said)
+        .groupBy("id", "passage")
+        .agg(F.max(F.struct("depth", "parent", "length")).alias("best"))
+        .groupBy("id", "best.parent")
+        .agg(F.sum("best.length").alias("matched"), F.max("best.depth").alias("depth"))
+        .groupBy("id")
+        .agg(F.max(F.struct("matched", "depth", "parent"))["parent"].alias("parent"))
     )
-    earlier = lambda c: F.when(F.col(c) < F.col("id"), F.col(c))
-    parents = linked.select("id", F.coalesce(earlier("by_pair"), earlier("by_text")).alias("parent")).where("parent is not null")
     roots = conversation_roots(parents)
     return parsed.join(roots, "id", "left").select(
         F.col("id").alias(id_column), F.col("own").alias(text_column), F.col("parent").alias("parent_id"),

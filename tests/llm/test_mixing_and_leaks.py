@@ -93,6 +93,6 @@ def test_replies_are_linked_and_quotations_removed(spark):
     ]
     got = {r.message_id: r for r in rebuild_conversations(spark.createDataFrame(rows, "message_id long, text string")).collect()}
     assert {i: (r.parent_id, r.conversation_id, r.depth) for i, r in got.items()} == {
-        1: (None, 1, 0), 2: (None, 2, 0), 3: (1, 1, 1), 4: (3, 1, 2), 5: (4, 1, 3), 6: (None, 6, 0), 7: (None, 7, 0), 8: (None, 8, 0), None: (None, None, 0),
+        1: (None, 1, 0), 2: (None, 2, 0), 3: (2, 2, 1), 4: (3, 2, 2), 5: (4, 2, 3), 6: (None, 6, 0), 7: (None, 7, 0), 8: (None, 8, 0), None: (None, None, 0),
     }
     assert got[4].text == "What about\ntomorrow?"
