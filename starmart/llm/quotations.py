@@ -4,7 +4,8 @@ Lines that begin with ``>`` are quotations, nested as deep as they have such mar
 message quotes directly comes from the message it answers: its whole text, paragraphs or
 single lines. Each of these passages is normalised, hashed and looked up among the passages
 of earlier messages, and the message that holds most of the quoted text is the one answered.
-The next level is what that message quoted in turn. It is part of the key if both sides have it, so a text that was sent many times is told apart by what it answered.
+The deeper levels are what that message quoted in turn. They are part of the key, as many of
+them as both sides have, so a text that was sent many times is told apart by what it answered.
 """
 
 from __future__ import annotations
@@ -50,8 +51,8 @@ def _quoted(lines: Column) -> Column:
 
 
 def _keys(messages: DataFrame, passages: str, above: int) -> DataFrame:
-    """A row per passage and with or without the next level deeper than ``above`` in its ``key``; the last ``depth`` says that no more follow."""
-    deeper = F.transform(F.slice(F.filter("quoted", lambda x: x["level"] > above), 1, 1), lambda x: x["text"])
+    """A row per passage and number of levels deeper than ``above`` in its ``key``; the last ``depth`` says that no more follow."""
+    deeper = F.transform(F.filter("quoted", lambda x: x["level"] > above), lambda x: x["text"])
     key = lambda *parts: F.md5(F.concat_ws("\n", "p.passage", *parts))
     some = F.transform(F.sequence(F.lit(0), F.size("deeper")), lambda n: key(F.slice("deeper", F.lit(1), n)))
     each = messages.where("id is not null").select("id", "bucket", deeper.alias("deeper"), F.explode(passages).alias("p"))

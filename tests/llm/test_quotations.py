@@ -16,3 +16,13 @@ def test_a_reply_may_quote_parts_of_messages(spark):
         "Good.\n> and the long tables?",
     ]
     assert parents(spark, texts) == [None, None, 0, 1, 0]
+
+
+def test_deeper_quotations_tell_messages_apart_that_look_alike(spark):
+    # all messages are made up for this test
+    texts = [
+        "Is it red?", "Is it blue?", "Hello\n> Is it red?", "Hello\n> Is it blue?",
+        "Yes\n> Hello\n>> Is it red?", "Yes\n> Hello\n>> Is it blue?",
+        "Fine\n> Yes\n>> Hello\n>>> Is it red?", "Fine\n> Yes\n>> Hello\n>>> Is it blue?", "Hello", "Hello", "Who?\n> Hello",
+    ]
+    assert parents(spark, texts) == [None, None, 0, 1, 2, 3, 4, 5, None, None, 9]
