@@ -10,20 +10,24 @@ change. So pivots need to meet prefixes only.
 The edit lies on one side of the surviving pivot, and the other side is equal up to its
 end. That fixes where the bigram may stand in the other word: at the same distance from
 the start, after the same letters, or at the same distance from the end, before the same
-letters. Both are plain join keys, so pairs that meet are few and each is then verified.
+letters. If the equal side is short, half of the edited side is compared too: its first
+or its last letters are untouched. So pivots and prefixes meet by plain join keys, few
+pairs meet, and each is then verified.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from math import ceil, log2, log10
 from zlib import crc32
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from starmart.llm.text import LOWER, id_and_text
 from starmart.session import materialize
@@ -38,6 +42,9 @@ SLIP = 31
 #: Edits between near words, and the code points of a gram.
 EDITS, GRAM = 1, 2
 
+#: Letters that are distinctive enough as a join key.
+DISTINCTIVE = 5
+
 #: Different words a task counts before it passes its counts on.
 COUNTED_WORDS = 500_000
 
@@ -118,25 +125,40 @@ def choose_pivots(places: Sequence[int], cost: Sequence[int], number: int = EDIT
     return best[-1][number][1]
 
 
-def _keys(words: DataFrame, counts: dict[str, int]) -> DataFrame:
-    """(word, n, pivot, key): each word under both sides of its pivots and of its prefix grams."""
+def meeting_keys(word: str, place: int, pivot: bool) -> Iterator[str]:
+    """Keys under which the gram at ``place`` meets its like in near words, as a pivot or as a prefix gram.
+
+    An edited side of n letters leaves its first or last n // 2 letters alone. The other word's side
+    may be a letter shorter or longer, so prefix grams are listed for each length their partner's can have.
+    """
+    for mark, equal, edited in ((">", word[: place + GRAM], word[place + GRAM :]), ("<", word[place:], word[:place])):
+        if len(equal) >= DISTINCTIVE:
+            yield mark + equal
+            continue
+        n = len(edited)
+        for half in {n // 2} if pivot else {max(n - 1, 0) // 2, n // 2, (n + 1) // 2}:
+            yield f"{mark}{equal}|{edited[:half]}"
+            yield f"{mark}{equal}||{edited[n - half:]}"
+
+
+def _listed(words: DataFrame, counts: dict[str, int], pivot: bool) -> DataFrame:
+    """(key, word, n): each word under the hashed keys of its pivots, or of its prefix grams."""
 
     def list_keys(parts):
         for part in parts:
-            rows = []
-            for word, n in zip(part.column("word").to_pylist(), part.column("n").to_pylist(), strict=True):
-                prefix = gram_prefix(word, counts)
-                pivots = choose_pivots(prefix, [counts[word[at : at + GRAM]] for at in prefix])
-                for role, places in ((True, pivots), (False, prefix)):
-                    for at in places:
-                        rows.append((word, n, role, word[: at + GRAM] + "-"))
-                        rows.append((word, n, role, "-" + word[at:]))
-            names = ("word", "n", "pivot", "key")
-            types = (pa.string(), pa.int64(), pa.bool_(), pa.string())
-            columns = zip(*rows, strict=True) if rows else [()] * 4
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=names)
-
-    return words.select("word", "n").mapInArrow(list_keys, "word string, n long, pivot boolean, key string")
+            keys, rows = [], []
+            for row, word in enumerate(part.column("word").to_pylist()):
+                places = gram_prefix(word, counts)
+                if pivot:
+                    places = choose_pivots(places, [counts[word[at : at + GRAM]] for at in places])
+                for at in places:
+                    keys.extend(map(xxh64_intdigest, meeting_keys(word, at, pivot)))
+                rows.extend([row] * (len(keys) - len(rows)))
+            listed = part.take(pa.array(rows, pa.int64()))
+            hashed = pa.array(np.array(keys, np.uint64).view(np.int64))
+            yield pa.RecordBatch.from_arrays([hashed, listed.column("word"), listed.column("n")], names=["key", "word", "n"])
+
+    return words.select("word", "n").mapInArrow(list_keys, "key long, word string, n long")
 
 
 def near_words(words: DataFrame) -> DataFrame:
@@ -144,10 +166,10 @@ def near_words(words: DataFrame) -> DataFrame:
 
     ``words`` holds each word once, of at least four code points and of LETTERS only, with its count ``n``.
     """
-    listed = materialize(_keys(words, gram_counts(words)), "gram-keys")
-    pivots = listed.where("pivot").select("key", F.col("word").alias("a"), F.col("n").alias("a_n"))
-    prefixes = listed.where("not pivot").select("key", F.col("word").alias("b"), F.col("n").alias("b_n"))
-    met = pivots.join(prefixes, "key").where(F.abs(F.char_length("a") - F.char_length("b")) <= EDITS)
+    counts = gram_counts(words)
+    pivots = _listed(words, counts, pivot=True).toDF("key", "a", "a_n")
+    prefixes = _listed(words, counts, pivot=False).toDF("key", "b", "b_n")
+    met = pivots.join(prefixes.hint("merge"), "key")  # larger than Spark estimates
     pairs = met.where(F.levenshtein("a", "b", EDITS) == EDITS)
     both = F.array(F.struct(F.col("a").alias("word"), F.col("b").alias("near"), F.col("b_n").alias("near_n")),
                    F.struct(F.col("b").alias("word"), F.col("a").alias("near"), F.col("a_n").alias("near_n")))
