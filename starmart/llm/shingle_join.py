@@ -148,16 +148,21 @@ def _differ(a: str, b: str) -> Column:
     return sum(words[1:], words[0])
 
 
-def _can_link(share: int) -> Column:
-    """Whether rows a and b, if the column in which they meet is their first common one, can still share enough."""
+def _in_time(share: int) -> Column:
+    """Whether rows a and b can still share enough if the column in which they meet is their first common one."""
     needed = _needed(F.col("a_size"), F.col("b_size"), share)
-    in_time = (F.col("a_place") <= F.col("a_size") - needed) & (F.col("b_place") <= F.col("b_size") - needed)
-    return in_time & (_differ("a_parity", "b_parity") <= F.col("a_size") + F.col("b_size") - 2 * needed)
+    return (F.col("a_place") <= F.col("a_size") - needed) & (F.col("b_place") <= F.col("b_size") - needed)
+
+
+def _alike(share: int) -> Column:
+    """Whether the counts in the column blocks of rows a and b leave room for a link."""
+    return _differ("a_parity", "b_parity") <= F.col("a_size") + F.col("b_size") - 2 * _needed(F.col("a_size"), F.col("b_size"), share)
 
 
 def _side(rows: DataFrame, side: str, *kept: str | Column) -> DataFrame:
-    """Rows of the blocks of rare columns, named for one side of a pair; ``kept`` columns keep their names."""
-    return rows.select(*kept, F.col("node").alias(side), *[F.col(c).alias(f"{side}_{c}") for c in ("size", "place", "parity")])
+    """``rows`` with the columns of a matrix row named for one side of a pair; ``kept`` columns keep their names."""
+    own = [F.col(c).alias(f"{side}_{c}") for c in ("size", "place", "parity") if c in rows.columns]
+    return rows.select(*kept, F.col("node").alias(side), *own)
 
 
 def _again(docs: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -185,9 +190,7 @@ def _counted_links(pairs: DataFrame, sets: DataFrame, docs: DataFrame, width: in
         word_hash = _word_hashes()
         columns = [columns_of(text, width, word_hash).tobytes() for text in texts]
         signatures = [hashlib.md5(c, usedforsecurity=False).digest() for c in columns]
-        yield pa.RecordBatch.from_pydict(
-            {"id": pa.array(ids, pa.int64()), "signature": pa.array(signatures, pa.binary()), "columns": pa.array(columns, pa.binary())}
-        )
+        yield pa.RecordBatch.from_pydict({"signature": pa.array(signatures, pa.binary()), "columns": pa.array(columns, pa.binary())})
 
     def compare(parts):
         for part in parts:
@@ -195,33 +198,38 @@ def _counted_links(pairs: DataFrame, sets: DataFrame, docs: DataFrame, width: in
             linked = [shares_enough(a, b, -(share * (len(a) + len(b)) // -(100 + share))) for a, b in zip(*rows, strict=True)]
             yield part.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
-    read = map_texts(_again(docs, wanted), whole, "id long, signature binary, columns binary").join(wanted, "signature")
-    rows = materialize(read.where(F.col("id").eqNullSafe(F.col("low"))).select("node", "columns"), "whole-rows")
-    sides = [rows.select(F.col("node").alias(side), F.col("columns").alias(f"{side}_columns")) for side in ("a", "b")]
-    return pairs.join(sides[0], "a").join(sides[1], "b").mapInArrow(compare, "a long, b long")
+    rows = map_texts(_again(docs, wanted), whole, "signature binary, columns binary")
+    for side in ("a", "b"):
+        pairs = pairs.join(wanted.select(F.col("node").alias(side), F.col("signature").alias(f"{side}_signature")), side)
+    for side in ("a", "b"):  # both joins read one shuffle of the rows
+        pairs = pairs.join(rows, F.col(f"{side}_signature") == F.col("signature")).drop("signature", f"{side}_signature")
+        pairs = pairs.withColumnRenamed("columns", f"{side}_columns")
+    return pairs.mapInArrow(compare, "a long, b long").distinct()
 
 
 def _links(sets: DataFrame, docs: DataFrame, width: int, share: int) -> DataFrame:
     """Links (a, b) that connect all rows linked at ``share`` percent."""
     listed = sets.select("node", "size", F.posexplode("rare").alias("place", "column"))
-    first = listed.groupBy("column").agg(F.count("*").alias("n"), F.min(F.struct("place", "size", "node")).alias("first"))
-    met = materialize(
-        listed.join(first.where("n > 1").select("column", F.col("first.node").alias("first")), "column")
-        .join(sets.select("node", "parity"), "node"),
-        "rare-columns",
-    )
-    stars = _side(met.where("node = first"), "a", "column").join(_side(met.where("node <> first"), "b", "column"), "column")
-    links = materialize(_counted_links(stars.where(_can_link(share)), sets, docs, width, share), "star-links")
+    repeated = listed.groupBy("column").count().where("count > 1").select("column")
+    met = materialize(listed.join(repeated, "column"), "rare-columns")
+    parity = sets.select("node", "parity")
+
+    first = met.groupBy("column").agg(F.min(F.struct("place", "size", "node")).alias("first")).select("column", "first.*")
+    stars = _side(first, "a", "column").join(_side(met, "b", "column"), "column").where("a <> b").where(_in_time(share))
+    stars = stars.select("a", "a_size", "b", "b_size").distinct()
+    for side in ("a", "b"):
+        stars = stars.join(parity.toDF(side, f"{side}_parity"), side)
+    links = materialize(_counted_links(stars.where(_alike(share)), sets, docs, width, share), "star-links")
 
     group = components(links).withColumnRenamed("component", "group")
     grouped = materialize(met.join(group, "node", "left").withColumn("group", F.coalesce("group", "node")), "grouped-columns")
     sizes = grouped.groupBy("column", "group").agg(F.count("*").alias("n"))
     largest = sizes.groupBy("column").agg(F.count("*").alias("groups"), F.max(F.struct("n", "group"))["group"].alias("largest"))
-    apart = materialize(grouped.join(largest.where("groups > 1").drop("groups"), "column"), "columns-apart")
+    apart = materialize(grouped.join(largest.where("groups > 1").drop("groups"), "column").join(parity, "node"), "columns-apart")
     outside = _side(apart.where("group <> largest"), "a", "column", F.col("group").alias("a_group"))
     others = _side(apart, "b", "column", F.col("group").alias("b_group"), "largest")
     once = (F.col("b_group") == F.col("largest")) | (F.col("a") < F.col("b"))
-    rest = outside.join(others, "column").where((F.col("a_group") != F.col("b_group")) & once & _can_link(share))
+    rest = outside.join(others, "column").where((F.col("a_group") != F.col("b_group")) & once & _in_time(share) & _alike(share))
     return links.union(_counted_links(rest, sets, docs, width, share))
 
 
