@@ -180,7 +180,7 @@ def document_windows(docs: DataFrame, id_column: str, text_column: str, bitmap:
 _LONG, _LONGS = pa.int64(), pa.list_(pa.int64())
 ITEM_WINDOWS = {"item": _LONG, "item_at": _LONG, "key": _LONG, "slots": _LONGS, "free": pa.bool_(), "total": _LONG, "free_total": _LONG}
 FOUND_WINDOWS = {"id": _LONG, "at": _LONG, "key": _LONG, "words": _LONGS}
-FITTING = {"id": _LONG, "item": _LONG, "total": _LONG, "free_total": _LONG, "held": _LONGS, "free_held": _LONGS, "changed": pa.bool_()}
+FITTING = {"id": _LONG, "item": _LONG, "total": _LONG, "free_total": _LONG, "held": _LONGS, "free_held": _LONGS, "length": _LONG, "changed": pa.bool_()}
 
 
 def _ddl(kinds: dict[str, pa.DataType]) -> str:
@@ -223,7 +223,7 @@ def _fitting_runs(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for r in part.to_pylist():
             kept = fitting(r["run"])
             held, free = {w["item_at"] for w in kept}, {w["item_at"] for w in kept if w["free"]}
-            rows.append((r["id"], r["item"], r["total"], r["free_total"], [*held], [*free], any(map(_changed, kept))))
+            rows.append((r["id"], r["item"], r["total"], r["free_total"], [*held], [*free], len(r["run"][0]["slots"]), any(map(_changed, kept))))
         yield _batch(rows, FITTING)
 
 
@@ -244,8 +244,10 @@ def benchmark_leaks(
     """Pairs of a document and a benchmark item it contains.
 
     Returns the two ids, ``coverage`` (share of the item's windows found in it, or
-    of those that can be found with other values if that is more) and ``changed`` (whether
-    any placeholder holds another value than in the item). An item
+    of those that can be found with other values if that is more), ``words`` (how many words
+    the windows found span in a row) and ``changed`` (whether
+    any placeholder holds another value than in the item). An item of very few words is in many
+    documents that leak nothing, so look at ``words`` before dropping any. An item
     of fewer than eight words is found anywhere in a document, with other values only if it
     has four plain words or is all that the document holds. Null and empty
     texts match nothing; of rows that repeat an id the windows count together.
@@ -261,16 +263,18 @@ def benchmark_leaks(
             F.collect_set(F.struct("item_at", "free", "slots", "words")).alias("run"),
         )
     )
-    share = lambda held, total: F.size(F.array_distinct(F.flatten(F.collect_set(held)))) / F.nullif(F.max(total), F.lit(0))
+    number = lambda held: F.size(F.array_distinct(F.flatten(F.collect_set(held))))
+    share = lambda held, total: number(held) / F.nullif(F.max(total), F.lit(0))
     return (
         runs.mapInArrow(_fitting_runs, _ddl(FITTING))
         .groupBy("id", "item")
         .agg(
             F.least(F.lit(1.0), F.greatest(share("held", "total"), share("free_held", "free_total"))).alias("coverage"),
+            (number("held") + F.max("length") - 1).alias("words"),
             F.max("changed").alias("changed"),
         )
         .where(F.col("coverage") >= covered)
-        .select(F.col("id").alias(id_column), F.col("item").alias(item_column), "coverage", "changed")
+        .select(F.col("id").alias(id_column), F.col("item").alias(item_column), "coverage", "words", "changed")
     )
 
 

@@ -34,7 +34,7 @@ DIMENSIONS = 48
 NONZERO = 6
 
 #: Labelled documents that vectors and network are trained on, at most.
-SAMPLE = 6_000
+SAMPLE = 10_000
 
 HIDDEN = 24
 
@@ -142,7 +142,7 @@ def train_quality(labelled: DataFrame, text_column: str = "text") -> QualityMode
         memo = Memo(word_rows)
         yield pa.RecordBatch.from_pydict({"id": pa.array(ids, pa.int64()), "words": [_packed(memo, t).tobytes() for t in texts]})
 
-    keyed = labelled.select((F.col("label") + 2 * F.xxhash64(text_column).bitwiseAND((1 << 40) - 1)).alias("key"), text_column)
+    keyed = labelled.select((F.col("known_label") + 2 * F.xxhash64(text_column).bitwiseAND((1 << 40) - 1)).alias("key"), text_column)
     found = map_texts(id_and_text(keyed, "key", text_column), rows, "id long, words binary").toArrow().sort_by("id")
     labels = found.column("id").to_numpy() % 2 if found.num_rows else np.zeros(0)
     return train([np.frombuffer(w, np.int64) for w in found.column("words").to_pylist()], labels)
@@ -162,7 +162,7 @@ def score_quality(docs: DataFrame, model: QualityModel, id_column: str = "doc_id
 
 def quality(docs: DataFrame, labels: DataFrame, cut: float = 0.3) -> DataFrame:
     """Scores from labels outside part 0 of 5 of the ids, which is held out; ``predicted`` is 1 from ``cut`` on."""
-    known = labelled_sample(docs.where(fold("doc_id", 5) != 0), labels, "quality", SAMPLE)
+    known = labelled_sample(docs, labels.where(fold("doc_id", 5) != 0), "quality", SAMPLE)
     return score_quality(docs, train_quality(known)).select(
         "doc_id", (fold("doc_id", 5) == 0).alias("held_out"), "score", (F.col("score") >= cut).cast("int").alias("predicted")
     )

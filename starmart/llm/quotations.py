@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from starmart.session import materialize
 
-MARKS = r"^(\s*>)+"
+#: Marks of quotation at the start of a line; without a group to repeat, its length costs no stack.
+MARKS = r"^[\s>]*>"
 
 
 def _level(line: Column) -> Column:

@@ -25,7 +25,7 @@ from starmart.sources.tables import read_table
 WEIGHTS = 1 << 18
 
 #: Labelled documents that the model is trained on, at most.
-SAMPLE = 10_000
+SAMPLE = 16_000
 
 #: Standard errors by which a feature's share of toxic and of clean documents must differ for it to get a weight.
 EVIDENCE = 6.0
@@ -128,7 +128,7 @@ def train_toxicity(labelled: DataFrame, id_column: str = "doc_id", text_column:
             rows.append((np.array([memo[w] for w in words], "<i4").tobytes(), starts.astype("<i8").tobytes()))
         yield pa.RecordBatch.from_pydict({"id": pa.array(ids, pa.int64()), "words": [r[0] for r in rows], "starts": [r[1] for r in rows]})
 
-    rows = labelled.select((F.col("label") + 2 * F.monotonically_increasing_id()).alias("key"), text_column)
+    rows = labelled.select((F.col("known_label") + 2 * F.monotonically_increasing_id()).alias("key"), text_column)
     found = map_texts(id_and_text(rows, "key", text_column), features, "id long, words binary, starts binary").toArrow()
 
     def documents():
@@ -168,7 +168,7 @@ def score_toxicity(docs: DataFrame, model: SentenceModel, id_column: str = "doc_
 
 def toxicity(docs: DataFrame, labels: DataFrame, cut: float = 0.7) -> DataFrame:
     """Scores from labels outside part 1 of 3 of the ids, which is held out; ``predicted`` is 1 from ``cut`` on."""
-    known = labelled_sample(docs.where(fold("doc_id", 3) != 1), labels, "toxic", SAMPLE, balanced=True)
+    known = labelled_sample(docs, labels.where(fold("doc_id", 3) != 1), "toxic", SAMPLE, balanced=True)
     return score_toxicity(docs, train_toxicity(known)).select(
         "doc_id", (fold("doc_id", 3) == 1).alias("held_out"), "score", (F.col("score") >= cut).cast("int").alias("predicted"), "offending"
     )

@@ -96,3 +96,11 @@ def test_replies_are_linked_and_quotations_removed(spark):
         1: (None, 1, 0), 2: (None, 2, 0), 3: (2, 2, 1), 4: (3, 2, 2), 5: (4, 2, 3), 6: (None, 6, 0), 7: (None, 7, 0), 8: (None, 8, 0), None: (None, None, 0),
     }
     assert got[4].text == "What about\ntomorrow?"
+
+
+def test_the_words_found_tell_short_items_from_leaks(spark):
+    # a benchmark made up for this test
+    benchmark = spark.createDataFrame([(1, "the"), (2, "Which river runs through the old town of Wexham today?")], "item_id long, text string")
+    text = "the mill by the lake. Which river runs through the old town of Wexham today? Nobody knows"
+    found = {(r.doc_id, r.item_id): r.words for r in benchmark_leaks(spark.createDataFrame([(5, text), (6, "the mill")], "doc_id long, text string"), benchmark).collect()}
+    assert found == {(5, 1): 1, (6, 1): 1, (5, 2): 10}

@@ -26,3 +26,8 @@ def test_deeper_quotations_tell_messages_apart_that_look_alike(spark):
         "Fine\n> Yes\n>> Hello\n>>> Is it red?", "Fine\n> Yes\n>> Hello\n>>> Is it blue?", "Hello", "Hello", "Who?\n> Hello",
     ]
     assert parents(spark, texts) == [None, None, 0, 1, 2, 3, 4, 5, None, None, 9]
+
+
+def test_a_line_of_very_many_marks_is_read(spark):
+    # messages made up for this test
+    assert parents(spark, ["Hello there", ">" * 100_000 + " deep", "Hi\n> Hello there"]) == [None, None, 0]
