@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import functions as F
 
 from starmart.llm.decontamination import benchmark_leaks
 from starmart.llm.mixing import mix_sources
@@ -18,6 +19,9 @@ from starmart.llm.toxicity import toxicity
 from starmart.session import materialize, staging_path
 from starmart.sources.tables import read_table
 
+#: Words that a document must share with a benchmark item to be dropped; shorter items, such as a single common word, are in clean text too.
+LEAKED_WORDS = 6
+
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """Drop the documents whose id is in ``rejected``; those without an id stay."""
@@ -35,8 +39,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that contain no benchmark item, in its own words or with other values."""
-    return _without(docs, benchmark_leaks(docs, read_table(spark, folder, "benchmark")))
+    """Documents that contain no benchmark item of LEAKED_WORDS or more, in its own words or with other values."""
+    leaks = benchmark_leaks(docs, read_table(spark, folder, "benchmark"))
+    return _without(docs, leaks.where(F.col("words") >= LEAKED_WORDS))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
