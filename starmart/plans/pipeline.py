@@ -36,6 +36,7 @@ from starmart.sources.csv import (
     write_table,
     copy_tables,
 )
+from starmart.sources.inferred import inferred_scan
 from starmart.sources.tables import read_table
 
 DEFAULT_DB = "starmart"
@@ -208,6 +209,13 @@ def trip_csv_parse_job(spark: SparkSession, root: str) -> DataFrame:
     return parsed_trips(parse_trip_lines(read_table(spark, root, "trip_csv_lines")))
 
 
+def csv_inferred_scan_job(spark: SparkSession, root: str) -> DataFrame:
+    """The schema of every delivered CSV file; all files are also stored as one table, ``trip_csv_inferred``."""
+    report, table = inferred_scan(read_table(spark, root, "trip_csv_lines"))
+    store_table(table, "trip_csv_inferred")
+    return report
+
+
 def trip_csv_quarantine_job(spark: SparkSession, root: str) -> DataFrame:
     return quarantined_lines(parse_trip_lines(read_table(spark, root, "trip_csv_lines")))
 
