@@ -94,19 +94,17 @@ def unique_key(df: DataFrame, name: str, first: bool = True) -> DataFrame:
     return keyed.select(*ordered)
 
 
-def append_keys(
+def keys_after(
     existing: DataFrame,
     new_members: DataFrame,
     name: str,
     order_by: Sequence[str],
     num_partitions: int | None = None,
 ) -> DataFrame:
-    """Number ``new_members`` after the largest key of ``existing``.
+    """``new_members`` with keys after the largest of ``existing``, in ``order_by`` order.
 
-    New members take keys max+1 upward in ``order_by`` order; existing keys
-    are untouched. ``new_members`` must not hold members of ``existing``.
+    ``new_members`` must not hold members of ``existing``, whose keys stay as they are.
     """
     start = existing.select(F.coalesce(F.max(name) + 1, F.lit(0)).alias("_start"))
     keyed = dense_key(new_members, name, order_by, num_partitions)
-    shifted = keyed.withColumn(name, F.col(name) + start.scalar())
-    return existing.unionByName(shifted.select(*existing.columns))
+    return keyed.withColumn(name, F.col(name) + start.scalar())

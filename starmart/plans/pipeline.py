@@ -17,8 +17,6 @@ from pyspark.sql import functions as F
 from starmart.functions.dates import pickup_date
 from starmart.functions.decode import payment_label
 from starmart.operators.aggregate import money_sum
-from starmart.operators.keys import append_keys, dense_key
-from starmart.operators.star import build_dimension
 from starmart.plans import reports, taxi
 from starmart.schema import PICKUP, TRIP_COLUMNS
 from starmart.session import materialize, staging_path
@@ -124,40 +122,6 @@ def partition_by_pickup_date(trips: DataFrame, path: str) -> DataFrame:
     return trips.sparkSession.read.parquet(path)
 
 
-def incremental_load(old_rows: DataFrame, all_rows: DataFrame) -> DataFrame:
-    """Extend a star built from ``old_rows`` with the trips of ``all_rows``.
-
-    Existing members and trips keep their keys; new members get keys after
-    each dimension's largest, in its sort order; new trips get ids after the
-    old trip count, in cleaned-trip order. Returns the merged fact.
-    """
-    old = taxi.build_star(old_rows)
-    everything = taxi.distinct_trips(all_rows)
-    known_trips = old.trips.select(*TRIP_COLUMNS)
-    new_trips = everything.join(known_trips, _null_safe(TRIP_COLUMNS, everything, known_trips), "left_anti")
-    trips = append_keys(old.trips, new_trips, "trip_id", TRIP_COLUMNS)
-    dims = {}
-    for dim in taxi.DIMENSIONS:
-        _, existing = old.dims[dim.table]
-        members = everything.select(*dim.natural_key).distinct()
-        known = existing.select(*dim.natural_key)
-        fresh = members.join(known, _null_safe(dim.natural_key, members, known), "left_anti")
-        base = existing.select(dim.key, *dim.natural_key)
-        merged = append_keys(base, fresh, dim.key, dim.natural_key)
-        if dim.derived:
-            merged = merged.withColumns({n: make() for n, make in dim.derived.items()})
-        dims[dim.table] = (dim, merged.select(*dim.columns))
-    return taxi.fact_from(trips, dims)
-
-
-def _null_safe(cols, left: DataFrame, right: DataFrame):
-    cond = None
-    for c in cols:
-        e = left[c].eqNullSafe(right[c])
-        cond = e if cond is None else cond & e
-    return cond
-
-
 # Jobs over a data folder -----------------------------------------------------
 
 
@@ -239,15 +203,6 @@ def csv_to_star_schema_job(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-INCREMENTAL_CUTOFF = "2026-03-02 00:00:00"
-
-
-def incremental_trip_load_job(spark: SparkSession, root: str) -> DataFrame:
-    raw = _raw(spark, root)
-    old = raw.where(F.col("received_at") < F.lit(INCREMENTAL_CUTOFF).cast("timestamp_ntz"))
-    return incremental_load(old, raw)
-
-
 def monotonic_unique_key_job(spark: SparkSession, root: str) -> DataFrame:
     from starmart.operators.keys import unique_key
 

@@ -10,7 +10,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from starmart.plans import pipeline, sketches, taxi
+from starmart.plans import pipeline, releases, sketches, taxi
 from starmart.schema import TRIP_COLUMNS
 from starmart.session import staging_path
 from starmart.sources.csv import land_files, read_landed
@@ -168,9 +168,9 @@ def test_csv_job_equals_star_over_parsed_rows(spark):
 def test_incremental_load_keeps_published_keys(spark, sf):
     root = data_root(sf)
     raw = spark.read.parquet(f"{root}/trip_records.parquet")
-    cutoff = F.lit(pipeline.INCREMENTAL_CUTOFF).cast("timestamp_ntz")
+    cutoff = F.lit(releases.FIRST_LOAD_ENDS).cast("timestamp_ntz")
     old_rows = raw.where(F.col("received_at") < cutoff)
-    merged = pipeline.incremental_trip_load_job(spark, root)
+    merged = releases.incremental_trip_load_job(spark, root)
     old_star = taxi.build_star(old_rows)
     all_trips = taxi.distinct_trips(raw)
     old_count = old_star.trips.count()
@@ -191,14 +191,14 @@ def test_incremental_load_keeps_published_keys(spark, sf):
     measures = ["VendorID", "store_and_fwd_flag", *TRIP_COLUMNS[12:19]]
     sql = (
         f"WITH old AS (SELECT DISTINCT {cols} FROM trip_records "
-        f"WHERE received_at < TIMESTAMP '{pipeline.INCREMENTAL_CUTOFF}'), "
+        f"WHERE received_at < TIMESTAMP '{releases.FIRST_LOAD_ENDS}'), "
         f"fresh AS (SELECT {cols} FROM trip_records EXCEPT SELECT * FROM old) "
         f"SELECT (SELECT count(*) FROM old) - 1 + row_number() OVER (ORDER BY {order}) AS trip_id, "
         + ", ".join(measures)
         + " FROM fresh"
     )
     compare(merged.where(F.col("trip_id") >= old_count).select("trip_id", *measures), root, sql, check_types=False)
-    rerun = pipeline.incremental_trip_load_job(spark, root)
+    rerun = releases.incremental_trip_load_job(spark, root)
     assert rerun.exceptAll(merged).count() == 0
 
 
