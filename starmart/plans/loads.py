@@ -133,9 +133,5 @@ def load_run_summary_job(spark: SparkSession, root: str) -> DataFrame:
     return load_run_summary(read_table(spark, root, "load_log"))
 
 
-def trip_load_resume_job(spark: SparkSession, root: str) -> DataFrame:
-    return trip_load_resume(read_table(spark, root, "landed_files"), read_table(spark, root, "load_log"))
-
-
 def duplicate_delivery_report_job(spark: SparkSession, root: str) -> DataFrame:
     return duplicate_delivery_report(read_table(spark, root, "landed_files"), read_table(spark, root, "trip_records"))

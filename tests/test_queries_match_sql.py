@@ -3,7 +3,7 @@
 import pytest
 
 import starmart.plans.sql as reference
-from starmart.plans import fleet, loads, pipeline, quality, reports, taxi, zones
+from starmart.plans import fleet, loads, pipeline, quality, reload, reports, taxi, zones
 from tests.compare import compare, data_root
 
 JOBS = {
@@ -64,7 +64,7 @@ JOBS = {
     "dimension_growth_by_week": quality.dimension_growth_by_week_job,
     "file_manifest_reconcile": loads.file_manifest_reconcile_job,
     "load_run_summary": loads.load_run_summary_job,
-    "trip_load_resume": loads.trip_load_resume_job,
+    "trip_load_resume": reload.trip_load_resume_job,
     "duplicate_delivery_report": loads.duplicate_delivery_report_job,
     "trip_revenue_by_zone": zones.trip_revenue_by_zone_job,
     "peak_trips_under_way": fleet.peak_trips_under_way_job,
