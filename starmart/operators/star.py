@@ -28,13 +28,17 @@ class Dimension:
     natural_key: tuple[str, ...]
     columns: tuple[str, ...]
     derived: Mapping[str, Callable[[], Column]] = field(default_factory=dict)
-    per_row: bool = False  # one member per input row instead of per distinct value
+    row_key: str | None = None  # if named, one member per input row instead of per distinct value, ties in its order
 
 
 def build_dimension(rows: DataFrame, dim: Dimension, num_partitions: int | None = None) -> DataFrame:
     """Members of ``dim`` found in ``rows`` with dense keys in natural-key order."""
-    members = rows.select(*dim.natural_key) if dim.per_row else distinct_members(rows, dim.natural_key)
-    keyed = dense_key(members, dim.key, dim.natural_key, num_partitions)
+    if dim.row_key:
+        # With the row key in the order, rows that share one natural key still spread over partitions.
+        order = [*dim.natural_key, dim.row_key]
+        keyed = dense_key(rows.select(*order), dim.key, order, num_partitions)
+    else:
+        keyed = dense_key(distinct_members(rows, dim.natural_key), dim.key, dim.natural_key, num_partitions)
     if dim.derived:
         keyed = keyed.withColumns({name: make() for name, make in dim.derived.items()})
     return keyed.select(*dim.columns)
@@ -45,6 +49,17 @@ def _null_safe_match(left: DataFrame, right: DataFrame, cols: Sequence[str], pre
     return reduce(lambda a, b: a & b, conds)
 
 
+def look_up_narrow(rows: DataFrame, row_key: str, columns: Sequence[str], look_up: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply ``look_up`` to ``row_key`` and ``columns`` alone, then join the other columns back.
+
+    Each large dimension moves the rows it is looked up for across the network. This way they
+    carry only what the look-ups need, and the rest of a row moves once, however many dimensions there are.
+    ``row_key`` must be unique. The result has the columns that ``look_up`` returns and the rest of ``rows``.
+    """
+    rest = rows.select(row_key, *[c for c in rows.columns if c != row_key and c not in columns])
+    return look_up(rows.select(row_key, *columns)).join(rest, row_key)
+
+
 def lookup_keys(rows: DataFrame, dims: Sequence[tuple[Dimension, DataFrame]]) -> DataFrame:
     """Append each dimension's surrogate key, found by natural key (NULL matches NULL).
 

@@ -17,6 +17,7 @@ from starmart.operators.members import deduplicate
 from starmart.operators.star import (
     Dimension,
     build_dimension,
+    look_up_narrow,
     lookup_keys,
     lookup_star,
     positional_keys,
@@ -56,7 +57,7 @@ DATETIME_DIM = Dimension(
     "datetime_dim", "datetime_id", (PICKUP, DROPOFF), DATETIME_COLUMNS, _date_part_columns()
 )
 DATETIME_DIM_PER_TRIP = Dimension(
-    "datetime_dim", "datetime_id", (PICKUP, DROPOFF), DATETIME_COLUMNS, _date_part_columns(), per_row=True
+    "datetime_dim", "datetime_id", (PICKUP, DROPOFF), DATETIME_COLUMNS, _date_part_columns(), row_key="trip_id"
 )
 PASSENGER_COUNT_DIM = Dimension(
     "passenger_count_dim", "passenger_count_id", ("passenger_count",), ("passenger_count_id", "passenger_count")
@@ -199,6 +200,11 @@ def build_dimensions(trips: DataFrame, positional: bool = False) -> dict[str, tu
     return dims
 
 
+def _natural_columns() -> list[str]:
+    """The trip columns by which dimension members are found."""
+    return [c for dim in DIMENSIONS for c in dim.natural_key]
+
+
 def fact_from(trips: DataFrame, dims: dict[str, tuple[Dimension, DataFrame]], match: str = "natural") -> DataFrame:
     """Fact rows for ``trips``: seven keys, vendor, flag and the seven amounts.
 
@@ -208,7 +214,8 @@ def fact_from(trips: DataFrame, dims: dict[str, tuple[Dimension, DataFrame]], ma
     """
     ordered = [dims[d.table] for d in DIMENSIONS]
     if match == "natural":
-        keyed = lookup_keys(trips, ordered)
+        keys = [dim.key for dim, _ in ordered]
+        keyed = look_up_narrow(trips, "trip_id", _natural_columns(), lambda rows: lookup_keys(rows, ordered).select("trip_id", *keys))
     elif match == "position":
         keyed = positional_keys(trips, ordered, "trip_id")
     else:
@@ -236,7 +243,10 @@ def analytics_by_lookup(raw: DataFrame) -> DataFrame:
     """
     trips = clean_trips(raw)
     dims = build_dimensions(trips)
-    return lookup_star(trips, [dims[d.table] for d in DIMENSIONS], ANALYTICS_COLUMNS)
+    ordered = [dims[d.table] for d in DIMENSIONS]
+    found = [("fact", "trip_id"), *[c for c in ANALYTICS_COLUMNS if c[0] != "fact"]]
+    wide = look_up_narrow(trips, "trip_id", _natural_columns(), lambda rows: lookup_star(rows, ordered, found))
+    return wide.select(*[column for _, column in ANALYTICS_COLUMNS])
 
 
 def audit(star: Star, mode: str) -> DataFrame:

@@ -78,3 +78,13 @@ def test_unified_table_holds_each_standardised_trip_once(spark, sf):
     order = [tuple((r[c] is not None, r[c] if r[c] is not None else 0) for c in TRIP_COLUMNS) for r in rows]
     assert order == sorted(order)
     assert distinct_trips(unified.standardise_trips(table)).exceptAll(table.select(*TRIP_COLUMNS)).isEmpty()
+
+
+def test_columns_of_any_type_can_be_cast(spark):
+    table = spark.sql("SELECT 3 AS a, '4' AS b, TIMESTAMP_NTZ '2026-01-02 03:04:05' AS c, 1e10D AS d")
+    for strict in (False, True):
+        got = cast_columns(table, {"a": "double", "b": "int", "c": "date"}, strict=strict)
+        assert dict(got.dtypes) == {"a": "double", "b": "int", "c": "date", "d": "double"} and got.first()[:2] == (3.0, 4)
+    assert cast_columns(table, {"d": "int"}).first().d is None
+    with pytest.raises(ValueError, match="d"):
+        cast_columns(table, {"d": "int"}, strict=True)
