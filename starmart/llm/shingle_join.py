@@ -181,26 +181,42 @@ def _again(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def _counted_links(pairs: DataFrame, sets: DataFrame, docs: DataFrame, width: int, share: int) -> DataFrame:
-    """Those of the pairs (a, b) whose rows share enough of all columns."""
-    pairs = materialize(pairs.select("a", "b").distinct(), "pairs")
+    """Those of the pairs (a, b) whose rows share enough of all columns.
+
+    The first eighth of the columns is counted first. Rows with little in common there can't reach
+    enough even if all others are shared, so whole rows travel for few other pairs than links.
+    """
+    for end in (1 << 61, 1 << 64):
+        pairs = materialize(_able_pairs(pairs.select("a", "b").distinct(), sets, docs, width, share, end), "counted-pairs")
+    return pairs
+
+
+def _able_pairs(pairs: DataFrame, sets: DataFrame, docs: DataFrame, width: int, share: int, end: int) -> DataFrame:
+    """Pairs (a, b) that can share enough columns, going by their overlap in the columns below ``end``."""
+    pairs = materialize(pairs, "pairs")
     nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    wanted = materialize(sets.select("node", "signature", "low").join(nodes, "node"), "rows-in-pairs")
+    wanted = materialize(sets.select("node", "size", "signature", "low").join(nodes, "node"), "rows-in-pairs")
 
-    def whole(ids, texts):
+    def begin(ids, texts):
         word_hash = _word_hashes()
-        columns = [columns_of(text, width, word_hash).tobytes() for text in texts]
-        signatures = [hashlib.md5(c, usedforsecurity=False).digest() for c in columns]
-        yield pa.RecordBatch.from_pydict({"signature": pa.array(signatures, pa.binary()), "columns": pa.array(columns, pa.binary())})
+        rows = [columns_of(text, width, word_hash) for text in texts]
+        signatures = [hashlib.md5(row.tobytes(), usedforsecurity=False).digest() for row in rows]
+        begun = [row[: np.searchsorted(row, np.uint64(end - 1), side="right")].tobytes() for row in rows]
+        yield pa.RecordBatch.from_pydict({"signature": pa.array(signatures, pa.binary()), "columns": pa.array(begun, pa.binary())})
 
     def compare(parts):
         for part in parts:
             rows = [[np.frombuffer(c, np.uint64) for c in part.column(name).to_pylist()] for name in ("a_columns", "b_columns")]
-            linked = [shares_enough(a, b, -(share * (len(a) + len(b)) // -(100 + share))) for a, b in zip(*rows, strict=True)]
-            yield part.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
-
-    rows = map_texts(_again(docs, wanted), whole, "signature binary, columns binary")
+            sizes = [part.column(name).to_pylist() for name in ("a_size", "b_size")]
+            able = [
+                shares_enough(a, b, -(share * (m + n) // -(100 + share)) - min(m - len(a), n - len(b)))
+                for a, b, m, n in zip(*rows, *sizes, strict=True)
+            ]
+            yield part.select(["a", "b"]).filter(pa.array(able, pa.bool_()))
+
+    rows = map_texts(_again(docs, wanted), begin, "signature binary, columns binary")
     for side in ("a", "b"):
-        pairs = pairs.join(wanted.select(F.col("node").alias(side), F.col("signature").alias(f"{side}_signature")), side)
+        pairs = pairs.join(wanted.select("node", "size", "signature").toDF(side, f"{side}_size", f"{side}_signature"), side)
     for side in ("a", "b"):  # both joins read one shuffle of the rows
         pairs = pairs.join(rows, F.col(f"{side}_signature") == F.col("signature")).drop("signature", f"{side}_signature")
         pairs = pairs.withColumnRenamed("columns", f"{side}_columns")
@@ -219,7 +235,7 @@ def _links(sets: DataFrame, docs: DataFrame, width: int, share: int) -> DataFram
     stars = stars.select("a", "a_size", "b", "b_size").distinct()
     for side in ("a", "b"):
         stars = stars.join(parity.toDF(side, f"{side}_parity"), side)
-    links = materialize(_counted_links(stars.where(_alike(share)), sets, docs, width, share), "star-links")
+    links = _counted_links(stars.where(_alike(share)), sets, docs, width, share)
 
     group = components(links).withColumnRenamed("component", "group")
     grouped = materialize(met.join(group, "node", "left").withColumn("group", F.coalesce("group", "node")), "grouped-columns")
