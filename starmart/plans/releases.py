@@ -20,7 +20,7 @@ from starmart.sources.tables import read_table
 from starmart.sources.versions import VersionedTables
 
 
-def _unknown(rows: DataFrame, known: DataFrame, columns: Sequence[str]) -> DataFrame:
+def unknown_rows(rows: DataFrame, known: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Rows whose ``columns`` are in no row of ``known``; NULL equals NULL."""
     same: Column = reduce(lambda a, b: a & b, [rows[c].eqNullSafe(known[c]) for c in columns])
     return rows.join(known, same, "left_anti")
@@ -41,13 +41,13 @@ def load_trips(store: VersionedTables, rows: DataFrame, load: str) -> None:
         store.publish(load, {**star.tables(), "trips": star.trips})
         return
     stored = store.tables()
-    fresh = materialize(_unknown(taxi.distinct_trips(rows), stored["trips"].select(*TRIP_COLUMNS), TRIP_COLUMNS), "new-trips")
+    fresh = materialize(unknown_rows(taxi.distinct_trips(rows), stored["trips"].select(*TRIP_COLUMNS), TRIP_COLUMNS), "new-trips")
     if fresh.isEmpty():
         return
     added, dims = {"trips": keys_after(stored["trips"], fresh, "trip_id", TRIP_COLUMNS).select(*stored["trips"].columns)}, {}
     for dim in taxi.DIMENSIONS:
         known = stored[dim.table]
-        members = _unknown(fresh.select(*dim.natural_key).distinct(), known.select(*dim.natural_key), dim.natural_key)
+        members = unknown_rows(fresh.select(*dim.natural_key).distinct(), known.select(*dim.natural_key), dim.natural_key)
         keyed = keys_after(known, members, dim.key, dim.natural_key)
         added[dim.table] = keyed.withColumns({n: make() for n, make in dim.derived.items()}).select(*dim.columns)
         dims[dim.table] = (dim, known.unionByName(added[dim.table]))

@@ -3,7 +3,7 @@
 import pytest
 
 import starmart.plans.sql as reference
-from starmart.plans import fleet, loads, pipeline, quality, reload, reports, taxi, zones
+from starmart.plans import deliveries, fleet, loads, pipeline, quality, reload, reports, taxi, zones
 from tests.compare import compare, data_root
 
 JOBS = {
@@ -69,6 +69,7 @@ JOBS = {
     "trip_revenue_by_zone": zones.trip_revenue_by_zone_job,
     "peak_trips_under_way": fleet.peak_trips_under_way_job,
     "publish_lag_by_week": fleet.publish_lag_by_week_job,
+    "delivery_receipts": deliveries.delivery_receipts_job,
     "fact_scd_vendor": fleet.fact_scd_vendor_job,
 }
 
