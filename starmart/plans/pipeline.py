@@ -97,11 +97,11 @@ def run_star_pipeline(trip_rows: DataFrame, out_root: str, db: str = DEFAULT_DB,
     return published["tbl_analytics"]
 
 
-def report_summary(analytics: DataFrame) -> DataFrame:
-    """Trips and money totals per pickup year, month and payment label."""
+def report_summary(analytics: DataFrame, *by: str) -> DataFrame:
+    """Trips and money totals per pickup year, month and payment label, and before these per ``by`` column."""
     pick = F.col(PICKUP)
     return analytics.groupBy(
-        F.year(pick).alias("pick_year"), F.month(pick).alias("pick_month"), "payment_type_name"
+        *by, F.year(pick).alias("pick_year"), F.month(pick).alias("pick_month"), "payment_type_name"
     ).agg(
         F.count(F.lit(1)).alias("trips"),
         money_sum("fare_amount").alias("fare_total"),

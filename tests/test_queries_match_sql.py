@@ -3,7 +3,7 @@
 import pytest
 
 import starmart.plans.sql as reference
-from starmart.plans import deliveries, fleet, loads, pipeline, quality, reload, reports, taxi, zones
+from starmart.plans import deliveries, feed, fleet, loads, open_data, pipeline, quality, reload, reports, taxi, zones
 from tests.compare import compare, data_root
 
 JOBS = {
@@ -71,6 +71,8 @@ JOBS = {
     "publish_lag_by_week": fleet.publish_lag_by_week_job,
     "delivery_receipts": deliveries.delivery_receipts_job,
     "fact_scd_vendor": fleet.fact_scd_vendor_job,
+    "report_feed_refresh": feed.report_feed_refresh_job,
+    "open_data_release": open_data.open_data_release_job,
 }
 
 SQL = reference.reference_sql()
