@@ -17,6 +17,7 @@ bytes, so lost executors leave no partial or double files.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 import struct
@@ -57,24 +58,44 @@ END_ID = 2
 
 
 class WordEncoder:
-    """Encodes texts with a tokenizer that never joins characters across white space.
+    """Encodes texts as the tokenizer of a vocabulary file does, faster where it treats words one by one.
 
-    A word's ids don't depend on its neighbours then, so each different word is encoded
+    If it composes, lower-cases and splits as expected here, it never joins characters across
+    white space. A word's ids don't depend on its neighbours then, so each different word is encoded
     once and remembered, and so is each piece that the split pattern cuts it into. Words
     with characters beyond the Latin ones, which may change when composed or lower-cased
-    in context, take the tokenizer's full path.
+    in context, take the tokenizer's full path, and so do whole texts with any other tokenizer.
     """
 
     LATIN = re.compile("[!-~\u00a1-\u012f\u0131-\u017f]+")
-    PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
+    PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.wordwise = self.treats_words_one_by_one(json.loads(self.tokenizer.to_str()))
         self.pieces = Memo(self.piece)
         self.words = Memo(self.word)
 
+    @classmethod
+    def treats_words_one_by_one(cls, settings: dict) -> bool:
+        """Whether a tokenizer with these settings gives the ids that :meth:`word` does."""
+        normal = (settings["normalizer"] or {}).get("normalizers", [])
+        split = (settings["pre_tokenizer"] or {}).get("pretokenizers", [])
+        return (
+            [step["type"] for step in normal] == ["NFC", "Replace", "Lowercase"]
+            and (normal[1]["pattern"], normal[1]["content"]) == ({"Regex": r"\s+"}, " ")
+            and [step["type"] for step in split] == ["Split", "ByteLevel"]
+            and (split[0]["pattern"], split[0]["behavior"], split[0]["invert"]) == ({"Regex": cls.PIECES.pattern}, "Removed", True)
+            and not (split[1]["add_prefix_space"] or split[1]["use_regex"])
+            and all(token["content"].startswith("<|") for token in settings["added_tokens"])
+        )
+
+    def whole(self, text: bytes) -> bytes:
+        """The ids of a text by the tokenizer itself."""
+        return np.array(self.tokenizer.encode(text.decode("utf-8", "replace"), add_special_tokens=False).ids, "<u4").tobytes()
+
     def piece(self, piece: bytes) -> bytes:
         """The ids of a lower-case piece, through the model's letters for bytes."""
         ids = [t.id for t in self.tokenizer.model.tokenize(piece.decode("latin-1").translate(BYTE_LETTERS))]
@@ -87,10 +108,11 @@ class WordEncoder:
         text = word.decode("utf-8", "replace")
         if self.LATIN.fullmatch(text) and "<|" not in text:
             return b"".join([self.pieces[piece.encode()] for piece in self.PIECES.findall(text.lower())])
-        ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-        return struct.pack(f"<{len(ids)}I", *ids)
+        return self.whole(word)
 
     def __call__(self, text: bytes) -> bytes:
+        if not self.wordwise:
+            return self.whole(text)
         return b"".join(map(self.words.__getitem__, text.split()))
 
 

@@ -1,4 +1,5 @@
 import io
+import os
 import random
 import zlib
 
@@ -17,6 +18,14 @@ def test_encoder_equals_the_tokenizer_on_random_characters():
         assert np.frombuffer(encode(text.encode()), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_any_other_vocabulary_gives_its_own_ids():
+    path = os.path.join(os.path.dirname(default_vocabulary()), "byte_bpe_50k.json")
+    tokenizer, encode = Tokenizer.from_file(path), WordEncoder(path)
+    assert WordEncoder(default_vocabulary()).wordwise and not encode.wordwise
+    for text in ("", "Two  Words\n\tand MORE, isn't it?", "größer 中 12345 "):
+        assert np.frombuffer(encode(text.encode()), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_store_holds_every_text_in_id_order(odd_documents, no_documents, tmp_path):
     tokenizer = Tokenizer.from_file(default_vocabulary())
     got = token_store(odd_documents, f"file://{tmp_path}/tokens", default_vocabulary()).orderBy("start").collect()
