@@ -9,8 +9,9 @@ windows that contradict the others are left out. That tells a question with new
 from text that merely has its form.
 
 A bitmap of fixed size, made from the benchmark's windows, keeps all other windows of the
-documents inside their task, so the join sees little more than true matches however large
-either side is.
+documents inside their task. A document that holds half of an item's windows holds at least one of
+the rarest half, so pairs are found by these alone, and the common windows, such as an opening that
+many items share, are compared for those pairs only.
 """
 
 from __future__ import annotations
@@ -22,10 +23,11 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.llm.text import Memo, id_and_text, map_texts
+from starmart.session import materialize
 from starmart.sources.tables import read_table
 
 #: Tokens in a window, and how many of them must be plain words for the others to be replaced.
@@ -238,6 +240,29 @@ def key_bitmap(keyed: DataFrame) -> tuple[np.ndarray, list[int]]:
     return words.view(np.uint8), [n for n in range(1, WINDOW + 1) if lengths >> n & 1]
 
 
+def telling_keys(items: DataFrame, found: DataFrame, covered: float) -> DataFrame:
+    """The (``item``, ``key``) of each item's rarest windows: so many that a document with none of them holds less than ``covered``.
+
+    How rare a window is comes from counts over all documents. The same holds among the windows that can be found with other values.
+    """
+    counts = found.groupBy("key").agg(F.count("*").alias("times"))
+    places = (
+        items.join(counts, "key", "left")
+        .groupBy("item", "item_at")
+        .agg(F.max("free").alias("free"), F.max("total").alias("total"), F.max("free_total").alias("free_total"), F.sum("times").alias("times"), F.collect_set("key").alias("keys"))
+    )
+    item = Window.partitionBy("item")
+    rarest_first = Window.partitionBy("item", "free").orderBy(F.col("times").asc_nulls_first(), "item_at")
+    telling = F.lit(False)
+    for kind, total, rank in (
+        (F.lit(True), "total", F.row_number().over(item.orderBy(F.col("times").asc_nulls_first(), "item_at"))),
+        (F.col("free"), "free_total", F.row_number().over(rarest_first)),
+    ):
+        needed = F.greatest(F.lit(1), F.ceil(covered * F.max(total).over(item) - 1e-6))
+        telling |= kind & (rank <= F.count_if(kind).over(item) - needed + 1)
+    return places.withColumn("telling", telling).where("telling and times > 0").select("item", F.explode("keys").alias("key"))
+
+
 def benchmark_leaks(
     docs: DataFrame, benchmark: DataFrame, covered: float = COVERED, id_column: str = "doc_id", item_column: str = "item_id", text_column: str = "text"
 ) -> DataFrame:
@@ -252,10 +277,12 @@ def benchmark_leaks(
     has four plain words or is all that the document holds. Null and empty
     texts match nothing; of rows that repeat an id the windows count together.
     """
-    items = benchmark_windows(benchmark, item_column, text_column)
-    found = document_windows(docs, id_column, text_column, *key_bitmap(items))
+    items = materialize(benchmark_windows(benchmark, item_column, text_column), "benchmark-windows")
+    found = materialize(document_windows(docs, id_column, text_column, *key_bitmap(items)), "found-windows")
+    pairs = found.select("id", "key").join(telling_keys(items, found, covered), "key").select(F.col("id").alias("held_by"), F.col("item").alias("of")).distinct()
+    compared = pairs.join(items, F.col("of").eqNullSafe(F.col("item"))).withColumnRenamed("key", "item_key")
     runs = (
-        found.join(items, "key")
+        found.join(compared, F.col("id").eqNullSafe(F.col("held_by")) & (F.col("key") == F.col("item_key")))
         .groupBy("id", "item", (F.col("at") - F.col("item_at")).alias("shift"))
         .agg(
             F.max("total").alias("total"),

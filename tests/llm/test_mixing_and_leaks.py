@@ -1,7 +1,9 @@
+import random
 from collections import defaultdict
 
 import pytest
 
+from starmart.llm import decontamination
 from starmart.llm.decontamination import benchmark_leaks
 from starmart.llm.mixing import mix_sources
 from starmart.llm.quotations import rebuild_conversations
@@ -104,3 +106,23 @@ def test_the_words_found_tell_short_items_from_leaks(spark):
     text = "the mill by the lake. Which river runs through the old town of Wexham today? Nobody knows"
     found = {(r.doc_id, r.item_id): r.words for r in benchmark_leaks(spark.createDataFrame([(5, text), (6, "the mill")], "doc_id long, text string"), benchmark).collect()}
     assert found == {(5, 1): 1, (6, 1): 1, (5, 2): 10}
+
+
+def test_rarest_windows_first_finds_what_all_windows_find(spark, odd_documents, no_documents, monkeypatch):
+    # items and documents made up for this test: many share an opening, some hold just under or over half of an item
+    made = random.Random(4)
+    words = [f"w{i}" for i in range(300)]
+    opening = " ".join(words[:14])
+    items = [f"{opening} {' '.join(made.choices(words, k=made.randint(6, 40)))} {i} km" for i in range(60)] + ["w1 w2", "", None]
+    docs = [f"{opening} {' '.join(made.choices(words, k=60))}" for _ in range(60)]
+    for item in items[:60]:
+        tokens = item.split()
+        docs.append(" ".join(made.choices(words, k=9) + tokens[made.randint(0, len(tokens) // 2 + 6) :]).replace(" km", made.choice([" km", "0 km"])))
+    docs = spark.createDataFrame([*enumerate(docs), (None, items[0])], "doc_id long, text string").repartition(4)
+    benchmark = spark.createDataFrame([*enumerate(items), (None, items[1]), (2, items[3])], "item_id long, text string")
+    got = {covered: sorted(map(str, benchmark_leaks(docs, benchmark, covered).collect())) for covered in (0.5, 0.9)}
+    assert benchmark_leaks(odd_documents, benchmark).columns == benchmark_leaks(no_documents, benchmark).columns
+    assert benchmark_leaks(no_documents, benchmark).count() == benchmark_leaks(odd_documents, benchmark.limit(0)).count() == 0
+    monkeypatch.setattr(decontamination, "telling_keys", lambda items, found, covered: items.select("item", "key").distinct())
+    for covered, rows in got.items():
+        assert len(rows) > 20 and rows == sorted(map(str, benchmark_leaks(docs, benchmark, covered).collect()))
