@@ -2,14 +2,14 @@
 
 ``run(spark, folder)`` takes the ``documents`` table of a data folder through STAGES.
 Each stage gets what its predecessor kept, stored as Parquet, and all but the last
-return documents with their columns unchanged.
+return documents with their columns unchanged. Ids must be unique, since a document is
+dropped by its id. Null and empty texts are documents too, of which one stays.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import functions as F
 
 from starmart.llm.decontamination import benchmark_leaks
 from starmart.llm.mixing import mix_sources
