@@ -3,7 +3,8 @@
 Lines that begin with ``>`` are quotations, nested as deep as they have such marks. What a
 message quotes directly comes from the message it answers: its whole text, paragraphs or
 single lines. Each of these passages is normalised, hashed and looked up among the passages
-of earlier messages, and the message that holds most of the quoted text is the one answered.
+of earlier messages. A message whose whole text is quoted goes first; only where there is none, paragraphs
+and lines are looked up, and the message that holds most of the quoted text is the one answered.
 The deeper levels are what that message quoted in turn. They are part of the key, as many of
 them as both sides have, so a text that was sent many times is told apart by what it answered.
 """
@@ -39,7 +40,7 @@ def _normal(text: Column) -> Column:
 
 
 def _passages(lines: Column, level: int) -> Column:
-    """Hashes and lengths of the whole text at a level, its paragraphs and its lines; other levels part paragraphs."""
+    """Hashes and lengths of the whole text at a level, which comes first, its paragraphs and its lines; other levels part paragraphs."""
     text = F.array_join(F.transform(lines, lambda x: F.when(x["level"] == level, x["line"]).otherwise("")), "\n")
     parts = F.transform(F.concat(F.array(text), F.split(text, r"\n\s*\n"), F.split(text, "\n")), _normal)
     return F.transform(F.array_distinct(F.filter(parts, lambda x: x != "")), lambda x: F.struct(F.md5(x).alias("passage"), F.length(x).alias("length")))
@@ -51,12 +52,17 @@ def _quoted(lines: Column) -> Column:
     return F.transform(levels, lambda k: F.struct(k.alias("level"), F.md5(_normal(_at_level(lines, k))).alias("text")))
 
 
-def _keys(messages: DataFrame, passages: str, above: int) -> DataFrame:
-    """A row per passage and number of levels deeper than ``above`` in its ``key``; the last ``depth`` says that no more follow."""
+def _keys(messages: DataFrame, passages: Column, above: int, wanted: DataFrame | None = None) -> DataFrame:
+    """A row per passage and number of levels deeper than ``above`` in its ``key``; the last ``depth`` says that no more follow.
+
+    Passages that aren't in ``wanted`` are left out.
+    """
     deeper = F.transform(F.filter("quoted", lambda x: x["level"] > above), lambda x: x["text"])
     key = lambda *parts: F.md5(F.concat_ws("\n", "p.passage", *parts))
     some = F.transform(F.sequence(F.lit(0), F.size("deeper")), lambda n: key(F.slice("deeper", F.lit(1), n)))
     each = messages.where("id is not null").select("id", "bucket", deeper.alias("deeper"), F.explode(passages).alias("p"))
+    if wanted is not None:
+        each = each.join(wanted, F.col("p.passage") == F.col("wanted"), "left_semi")
     return each.select("id", "bucket", "p", F.posexplode(F.concat(some, F.array(key("deeper", F.lit("end"))))).alias("depth", "key"))
 
 
@@ -74,6 +80,20 @@ def latest_before(asked: DataFrame, said: DataFrame) -> DataFrame:
     return near.join(carried, ["key", "bucket"]).withColumn("parent", F.coalesce("near", "carried")).where("parent is not null")
 
 
+def _answered(asked: DataFrame, said: DataFrame) -> DataFrame:
+    """The message (``id``) and the one before it (``parent``) that holds most of what it quotes; of equal ones the latest."""
+    asked = asked.select("id", "bucket", "key", "depth", "p.passage", "p.length")
+    return (
+        latest_before(asked, said.select("id", "bucket", "key"))
+        .groupBy("id", "passage")
+        .agg(F.max(F.struct("depth", "parent", "length")).alias("best"))
+        .groupBy("id", "best.parent")
+        .agg(F.sum("best.length").alias("matched"), F.max("best.depth").alias("depth"))
+        .groupBy("id")
+        .agg(F.max(F.struct("matched", "depth", "parent"))["parent"].alias("parent"))
+    )
+
+
 def rebuild_conversations(messages: DataFrame, id_column: str = "message_id", text_column: str = "text") -> DataFrame:
     """Find what each message answers and remove its quotations.
 
@@ -99,17 +119,11 @@ def rebuild_conversations(messages: DataFrame, id_column: str = "message_id", te
         ),
         "parsed-messages",
     )
-    said = _keys(parsed, "says", 0).select("id", "bucket", "key")
-    asked = _keys(parsed, "asks", 1).select("id", "bucket", "key", "depth", "p.passage", "p.length")
-    parents = (
-        latest_before(asked, said)
-        .groupBy("id", "passage")
-        .agg(F.max(F.struct("depth", "parent", "length")).alias("best"))
-        .groupBy("id", "best.parent")
-        .agg(F.sum("best.length").alias("matched"), F.max("best.depth").alias("depth"))
-        .groupBy("id")
-        .agg(F.max(F.struct("matched", "depth", "parent"))["parent"].alias("parent"))
-    )
+    first = lambda passages: F.slice(passages, 1, 1)
+    by_whole = materialize(_answered(_keys(parsed, first("asks"), 1), _keys(parsed, first("says"), 0)), "answered-by-whole-text")
+    rest = parsed.where(F.size("asks") > 0).join(by_whole, "id", "left_anti")
+    wanted = rest.select(F.explode("asks.passage").alias("wanted")).distinct()
+    parents = by_whole.union(_answered(_keys(rest, F.col("asks"), 1), _keys(parsed, F.col("says"), 0, wanted)))
     roots = conversation_roots(parents)
     return parsed.join(roots, "id", "left").select(
         F.col("id").alias(id_column), F.col("own").alias(text_column), F.col("parent").alias("parent_id"),

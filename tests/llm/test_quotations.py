@@ -1,3 +1,5 @@
+import random
+
 from starmart.llm.quotations import rebuild_conversations
 
 
@@ -31,3 +33,33 @@ def test_deeper_quotations_tell_messages_apart_that_look_alike(spark):
 def test_a_line_of_very_many_marks_is_read(spark):
     # messages made up for this test
     assert parents(spark, ["Hello there", ">" * 100_000 + " deep", "Hi\n> Hello there"]) == [None, None, 0]
+
+
+def by_hand(texts):
+    """The latest earlier message whose whole text is quoted, told apart by what it quoted itself."""
+    levels, found = [], []
+    for text in texts:
+        held = {}
+        for line in text.split("\n"):
+            bare = line.lstrip("> ")
+            held.setdefault(len(line) - len(line.lstrip(">")), []).append(bare)
+        levels.append([" ".join(held.get(n, [])) for n in range(max(held) + 1)])
+        asked, best = levels[-1][1:], None
+        for at, said in enumerate(levels[:-1] if asked else []):
+            if said[0] == asked[0]:
+                same = next((n for n, (a, b) in enumerate(zip(said[1:], asked[1:])) if a != b), min(len(said), len(asked)) - 1)
+                best = max(best or (0, 0), (same + (len(said) == len(asked) == same + 1), at + 1))
+        found.append(best and best[1] - 1)
+    return found
+
+
+def test_replies_to_whole_messages_match_a_plain_search(spark):
+    # messages made up for this test from few words, so that many look alike
+    made, texts = random.Random(8), []
+    for _ in range(400):
+        text = made.choice(["yes", "no", "why", "when\nand where"])
+        if texts and made.random() < 0.8:
+            answered = made.choice(texts[-30:])
+            text += "\n" + "\n".join(">" + line if line.startswith(">") else "> " + line for line in answered.split("\n"))
+        texts.append("\n".join(line for line in text.split("\n") if not line.startswith(">>>>")))
+    assert parents(spark, texts) == by_hand(texts)
