@@ -233,22 +233,24 @@ def _pass_over(model: LogBilinear, ids: np.ndarray, unigram: np.ndarray, random:
         model.learn(before[:, at : at + BATCH], token[at : at + BATCH], unigram, random)
 
 
-def train_model(docs: DataFrame, known: Vocabulary, text_column: str = "text") -> LogBilinear:
+def train_model(docs: DataFrame, known: Vocabulary, id_column: str = "doc_id", text_column: str = "text") -> LogBilinear:
     """Train on every token of every text and average the tasks' parameters.
 
     Parameters can be averaged if all tasks start from the same half-trained model, so one
-    machine first trains on about :data:`START_TOKENS` tokens of texts picked by a hash.
+    machine first trains on about :data:`START_TOKENS` tokens of texts picked by a hash of their id,
+    so a text that many documents share is picked no more often than others.
     """
     context = docs.sparkSession.sparkContext
     words = context.broadcast(known)
-    body = docs.select(F.coalesce(F.col(text_column).cast("binary"), F.lit("").cast("binary")).alias("body"))
+    rows = id_and_text(docs, id_column, text_column)
+    body = rows.select("body")
 
     def encode(parts):
         memo = words.value.memo()
         for part in parts:
             yield pa.RecordBatch.from_pydict({"ids": [_tokens([t], words.value, memo).tobytes() for t in part.column("body").to_pylist()]})
 
-    picked = body.where(F.pmod(F.xxhash64("body"), F.lit(1_000_000)) < START_TOKENS / max(known.tokens, 1) * 1_000_000)
+    picked = rows.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < START_TOKENS / max(known.tokens, 1) * 1_000_000).select("body")
     texts = sorted(picked.mapInArrow(encode, "ids binary").toArrow().column("ids").to_pylist())
     model, random = LogBilinear.start(known.unigram), np.random.default_rng(5)
     random.shuffle(texts)
