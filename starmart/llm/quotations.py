@@ -3,8 +3,8 @@
 Lines that begin with ``>`` are quotations, nested as deep as they have such marks. What a
 message quotes directly comes from the message it answers: its whole text, paragraphs or
 single lines. Each of these passages is normalised, hashed and looked up among the passages
-of earlier messages. A message whose whole text is quoted goes first; only where there is none, paragraphs
-and lines are looked up, and the message that holds most of the quoted text is the one answered.
+of earlier messages. A message goes first whose whole text is quoted with all that is quoted below it. Only where
+there is none, paragraphs and lines are looked up, and the message that holds most of the quoted text is the one answered.
 The deeper levels are what that message quoted in turn. They are part of the key, as many of
 them as both sides have, so a text that was sent many times is told apart by what it answered.
 """
@@ -52,14 +52,14 @@ def _quoted(lines: Column) -> Column:
     return F.transform(levels, lambda k: F.struct(k.alias("level"), F.md5(_normal(_at_level(lines, k))).alias("text")))
 
 
-def _keys(messages: DataFrame, passages: Column, above: int, wanted: DataFrame | None = None) -> DataFrame:
+def _keys(messages: DataFrame, passages: Column, above: int, wanted: DataFrame | None = None, fully: bool = False) -> DataFrame:
     """A row per passage and number of levels deeper than ``above`` in its ``key``; the last ``depth`` says that no more follow.
 
-    Passages that aren't in ``wanted`` are left out.
+    Passages that aren't in ``wanted`` are left out, and with ``fully`` keys that hold only some of the levels.
     """
     deeper = F.transform(F.filter("quoted", lambda x: x["level"] > above), lambda x: x["text"])
     key = lambda *parts: F.md5(F.concat_ws("\n", "p.passage", *parts))
-    some = F.transform(F.sequence(F.lit(0), F.size("deeper")), lambda n: key(F.slice("deeper", F.lit(1), n)))
+    some = F.transform(F.sequence(F.size("deeper") if fully else F.lit(0), F.size("deeper")), lambda n: key(F.slice("deeper", F.lit(1), n)))
     each = messages.where("id is not null").select("id", "bucket", deeper.alias("deeper"), F.explode(passages).alias("p"))
     if wanted is not None:
         each = each.join(wanted, F.col("p.passage") == F.col("wanted"), "left_semi")
@@ -120,7 +120,7 @@ def rebuild_conversations(messages: DataFrame, id_column: str = "message_id", te
         "parsed-messages",
     )
     first = lambda passages: F.slice(passages, 1, 1)
-    by_whole = materialize(_answered(_keys(parsed, first("asks"), 1), _keys(parsed, first("says"), 0)), "answered-by-whole-text")
+    by_whole = materialize(_answered(_keys(parsed, first("asks"), 1, fully=True), _keys(parsed, first("says"), 0)), "answered-by-whole-text")
     rest = parsed.where(F.size("asks") > 0).join(by_whole, "id", "left_anti")
     wanted = rest.select(F.explode("asks.passage").alias("wanted")).distinct()
     parents = by_whole.union(_answered(_keys(rest, F.col("asks"), 1), _keys(parsed, F.col("says"), 0, wanted)))
