@@ -132,15 +132,15 @@ def rebuild_conversations(messages: DataFrame, id_column: str = "message_id", te
 
 
 def conversation_roots(parents: DataFrame) -> DataFrame:
-    """Add ``root`` and ``depth`` to (``id``, ``parent``) rows by doubling the steps up until none moves."""
-    now = materialize(parents.select("id", "parent", F.col("parent").alias("root"), F.lit(1).alias("depth")), "reply-steps")
-    while True:
-        above = now.select(F.col("id").alias("root"), F.col("root").alias("higher"), F.col("depth").alias("more"))
-        now = materialize(
-            now.join(above, "root", "left").select(
-                "id", "parent", F.coalesce("higher", "root").alias("root"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"), F.col("higher").isNotNull().alias("moved")
-            ),
-            "reply-steps",
-        )
-        if now.where("moved").isEmpty():
-            return now.drop("moved")
+    """Add ``root`` and ``depth`` to (``id``, ``parent``) rows by doubling the steps up.
+
+    Only rows that haven't reached their root go on, so one long conversation costs the short ones nothing.
+    """
+    climbing = materialize(parents.select("id", "parent", F.col("parent").alias("root"), F.lit(1).alias("depth")), "reply-steps")
+    arrived = climbing.limit(0)
+    while not climbing.isEmpty():
+        above = arrived.union(climbing).select(F.col("id").alias("root"), F.col("root").alias("higher"), F.col("depth").alias("more"))
+        stepped = materialize(climbing.join(above, "root", "left"), "reply-steps")
+        arrived = arrived.union(stepped.where("higher is null").select("id", "parent", "root", "depth"))
+        climbing = stepped.where("higher is not null").select("id", "parent", F.col("higher").alias("root"), (F.col("depth") + F.col("more")).alias("depth"))
+    return arrived
