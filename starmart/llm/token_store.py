@@ -74,22 +74,22 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.wordwise = self.treats_words_one_by_one(json.loads(self.tokenizer.to_str()))
+        self.wordwise = self.treats_words_one_by_one()
         self.pieces = Memo(self.piece)
         self.words = Memo(self.word)
 
-    @classmethod
-    def treats_words_one_by_one(cls, settings: dict) -> bool:
-        """Whether a tokenizer with these settings gives the ids that :meth:`word` does."""
-        normal = (settings["normalizer"] or {}).get("normalizers", [])
-        split = (settings["pre_tokenizer"] or {}).get("pretokenizers", [])
+    def treats_words_one_by_one(self) -> bool:
+        """Whether the tokenizer's settings lead to the ids that :meth:`word` gives."""
+        settings = lambda part: json.loads(part.__getstate__()) if part else {}
+        normal = settings(self.tokenizer.normalizer).get("normalizers", [])
+        split = settings(self.tokenizer.pre_tokenizer).get("pretokenizers", [])
         return (
             [step["type"] for step in normal] == ["NFC", "Replace", "Lowercase"]
             and (normal[1]["pattern"], normal[1]["content"]) == ({"Regex": r"\s+"}, " ")
             and [step["type"] for step in split] == ["Split", "ByteLevel"]
-            and (split[0]["pattern"], split[0]["behavior"], split[0]["invert"]) == ({"Regex": cls.PIECES.pattern}, "Removed", True)
+            and (split[0]["pattern"], split[0]["behavior"], split[0]["invert"]) == ({"Regex": self.PIECES.pattern}, "Removed", True)
             and not (split[1]["add_prefix_space"] or split[1]["use_regex"])
-            and all(token["content"].startswith("<|") for token in settings["added_tokens"])
+            and all(token.content.startswith("<|") for token in self.tokenizer.get_added_tokens_decoder().values())
         )
 
     def whole(self, text: bytes) -> bytes:
