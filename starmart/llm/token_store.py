@@ -94,7 +94,8 @@ class WordEncoder:
 
     def whole(self, text: bytes) -> bytes:
         """The ids of a text by the tokenizer itself."""
-        return np.array(self.tokenizer.encode(text.decode("utf-8", "replace"), add_special_tokens=False).ids, "<u4").tobytes()
+        ids = self.tokenizer.encode(text.decode("utf-8", "replace"), add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def piece(self, piece: bytes) -> bytes:
         """The ids of a lower-case piece, through the model's letters for bytes."""
