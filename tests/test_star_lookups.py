@@ -1,6 +1,6 @@
-"""How star look-ups move rows."""
+"""How star look-ups and the key audit move rows."""
 
-from starmart.operators.star import Dimension, look_up_apart, lookup_keys
+from starmart.operators.star import Dimension, look_up_apart, lookup_keys, relationship_audit
 
 POINT = Dimension("point_dim", "point_id", ("x", "y"), ("point_id", "x", "y"), grows=True)
 CODE = Dimension("code_dim", "code_id", ("code",), ("code_id", "code"))
@@ -24,3 +24,10 @@ def test_a_growing_dimension_moves_only_its_own_columns(spark):
     found = look_up_apart(rows, "id", dims, look_up).select("id", "point_id", "code_id", "note")
     assert sorted(map(tuple, found.collect())) == [(0, 0, 1, "a"), (1, 1, 0, "b"), (2, 0, 1, "c")]
     assert seen[("point_dim",)] == ["id", "x", "y"]
+
+
+def test_audit_counts_keys_without_a_join_of_all_keys(spark):
+    rows, dims = _star(spark)
+    audit = relationship_audit(look_up_apart(rows, "id", dims, lookup_keys), dims, "natural")
+    assert "FullOuter" not in audit._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted(tuple(r)[1:] for r in audit.collect()) == [("code_dim", 0, 0, 0), ("point_dim", 0, 0, 0)]
