@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from starmart.operators.keys import keys_after
 from starmart.plans import taxi
 from starmart.schema import TRIP_COLUMNS
-from starmart.session import materialize, staging_path
+from starmart.session import materialize, shuffles_for, staging_path
 from starmart.sources.tables import read_table
 from starmart.sources.versions import VersionedTables
 
@@ -36,6 +36,11 @@ def load_trips(store: VersionedTables, rows: DataFrame, load: str) -> None:
     """
     if store.published(load):
         return
+    with shuffles_for(rows):
+        _add_trips(store, rows, load)
+
+
+def _add_trips(store: VersionedTables, rows: DataFrame, load: str) -> None:
     if not store.versions():
         star = taxi.build_star(rows)
         store.publish(load, {**star.tables(), "trips": star.trips})
@@ -65,7 +70,10 @@ def monthly_releases(trips: DataFrame, store: VersionedTables, db: str, keep: in
     month = F.trunc("received_at", "month")
     months = [r.month for r in trips.select(month.alias("month")).distinct().orderBy("month").collect()]
     for number, last in enumerate(months):
-        if store.publish(f"{last:%Y-%m-%d}", taxi.build_star(trips.where(month <= F.lit(last))).tables()) and number == 0:
+        received = trips.where(month <= F.lit(last))
+        with shuffles_for(received):
+            new = store.publish(f"{last:%Y-%m-%d}", taxi.build_star(received).tables())
+        if new and number == 0:
             store.register(db)
             if reader:
                 store.hold(f"{last:%Y-%m-%d}", reader)
